@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import hashtag_tags, n_words, tokens, utf16_len
 from postlytics.sources.posts import unique_posts
 
 
-def post_measures(posts: DataFrame) -> DataFrame:
-    """``post_id, ts, n_chars, n_words, tags`` once per post with non-null text.
+def post_measures(posts: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """``post_id, ts, n_chars, n_words, tags`` (plus ``extra``) once per post with non-null text.
 
     Measures are computed before the copy-removing shuffle, so the shuffle
     moves two integers and a short tag array per post rather than the text.
+    Unused measures are pruned by the optimizer.
     """
     text = F.col("text")
     toks = tokens(text)
@@ -24,6 +25,7 @@ def post_measures(posts: DataFrame) -> DataFrame:
         utf16_len(text).alias("n_chars"),
         F.size(toks).alias("n_words"),
         hashtag_tags(toks).alias("tags"),
+        *[c.alias(name) for name, c in (extra or {}).items()],
     )
 
 

@@ -34,6 +34,8 @@ GEO_SCHEMA = T.StructType(
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 # A whole number with optional sign, white space allowed around it.
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
+# The characters the patterns' \s accepts around a number.
+WHITESPACE = " \t\n\u000b\f\r"
 
 
 def strip_final_cr(value: Column) -> Column:
@@ -42,12 +44,12 @@ def strip_final_cr(value: Column) -> Column:
 
 
 def _finite_double(raw: Column) -> Column:
-    number = F.when(raw.rlike(DECIMAL_PATTERN), F.trim(raw, "\t\n\u000b\f\r ").try_cast("double"))
+    number = F.when(raw.rlike(DECIMAL_PATTERN), F.trim(raw, F.lit(WHITESPACE)).try_cast("double"))
     return F.when(~F.isnan(number) & (F.abs(number) < F.lit(float("inf"))), number)
 
 
 def _long(raw: Column) -> Column:
-    return F.when(raw.rlike(INTEGER_PATTERN), F.trim(raw, "\t\n\u000b\f\r ").try_cast("bigint"))
+    return F.when(raw.rlike(INTEGER_PATTERN), F.trim(raw, F.lit(WHITESPACE)).try_cast("bigint"))
 
 
 def parse_geo_lines(lines: DataFrame) -> DataFrame:
@@ -58,16 +60,16 @@ def parse_geo_lines(lines: DataFrame) -> DataFrame:
     """
     line = strip_final_cr(F.col("value"))
     parts = F.split(line, ",", 5)
-    rest = parts.getItem(4)
+    rest = F.get(parts, 4)
     flagged = rest.substr(2, 1).eqNullSafe(",") & rest.substr(1, 1).isin("0", "1")
     parsed = lines.select(
         "line_id",
         "value",
         F.size(parts).alias("_n"),
-        _finite_double(parts.getItem(0)).alias("lon"),
-        _finite_double(parts.getItem(1)).alias("lat"),
-        _long(parts.getItem(2)).alias("ts_ms"),
-        _long(parts.getItem(3)).alias("user_id"),
+        _finite_double(F.get(parts, 0)).alias("lon"),
+        _finite_double(F.get(parts, 1)).alias("lat"),
+        _long(F.get(parts, 2)).alias("ts_ms"),
+        _long(F.get(parts, 3)).alias("user_id"),
         F.when(flagged, rest.substr(1, 1).cast("int")).alias("spam"),
         F.when(flagged, F.substring(rest, 3, 1 << 30)).otherwise(rest).alias("text"),
     )

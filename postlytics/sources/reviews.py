@@ -23,12 +23,12 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 def parse_labelled_lines(lines: DataFrame) -> DataFrame:
     """``line_id, value, text, label, reason`` for every line (reason null when valid)."""
     fields = F.split(F.col("value"), SEPARATOR, -1)
-    raw_label = F.regexp_replace(fields.getItem(1), CONTROL_EDGES, "")
+    raw_label = F.regexp_replace(F.get(fields, 1), CONTROL_EDGES, "")
     parsed = lines.select(
         "line_id",
         "value",
         F.size(fields).alias("_n"),
-        fields.getItem(0).alias("text"),
+        F.get(fields, 0).alias("text"),
         raw_label.alias("_label"),
     )
     reason = (
