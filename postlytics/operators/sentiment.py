@@ -82,6 +82,18 @@ def margin(counts: Column, weights: list[float]) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda acc, x: acc + x)
 
 
+def text_margin(text: Column, weights: list[float], num_features: int = NUM_FEATURES) -> Column:
+    """``w.x`` of a text's hashed counts, without building the dense vector.
+
+    Adds the weight of every token's bucket, with buckets in sorted order: the
+    cost is per token rather than per bucket, and texts with equal counts get
+    bit-identical scores.
+    """
+    w = F.array(*[F.lit(float(x)) for x in weights])
+    buckets = F.array_sort(term_buckets(tokens(text), num_features))
+    return F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(w, b + 1))
+
+
 def predict(score: Column) -> Column:
     """1.0 when the margin is positive, else 0.0 (threshold 0)."""
     return F.when(score > 0, F.lit(1.0)).otherwise(F.lit(0.0))

@@ -173,7 +173,7 @@ def scored_measures(spark: SparkSession, base: str) -> DataFrame:
     """Per unique post with text: ``post_id, ts, tags, score, prediction``."""
     w = trained_weights(spark, base)
     m = post_measures(
-        posts_table(spark, base), extra={"score": svm.margin(svm.hashed_counts(F.col("text")), w)}
+        posts_table(spark, base), extra={"score": svm.text_margin(F.col("text"), w)}
     )
     return m.withColumn("prediction", svm.predict(F.col("score")))
 
@@ -215,7 +215,7 @@ def hashtag_sentiment(spark: SparkSession, base: str) -> DataFrame:
 def cluster_sentiment(spark: SparkSession, base: str) -> DataFrame:
     w = trained_weights(spark, base)
     c = geo_plan.clustered(spark, base)
-    pred = svm.predict(svm.margin(svm.hashed_counts(F.col("text")), w))
+    pred = svm.predict(svm.text_margin(F.col("text"), w))
     agg = c.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.sum(pred).cast("bigint").alias("n_positive"),
