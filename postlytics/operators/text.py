@@ -18,15 +18,15 @@ def post_measures(posts: DataFrame, extra: dict[str, Column] | None = None) -> D
     """
     text = F.col("text")
     toks = tokens(text)
-    measured = posts.where(text.isNotNull())
-    return unique_posts(
-        measured,
+    measured = unique_posts(
+        posts,
         F.col("ts"),
         utf16_len(text).alias("n_chars"),
         F.size(toks).alias("n_words"),
         hashtag_tags(toks).alias("tags"),
         *[c.alias(name) for name, c in (extra or {}).items()],
     )
+    return measured.where(F.col("n_chars").isNotNull())
 
 
 def post_texts(posts: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
 
 def token_frequencies(posts: DataFrame) -> DataFrame:
     """Occurrences of every distinct token over all posts (exact match)."""
-    texts = unique_posts(posts.where(F.col("text").isNotNull()), tokens(F.col("text")).alias("toks"))
+    texts = unique_posts(posts, tokens(F.col("text")).alias("toks")).where(F.col("toks").isNotNull())
     return texts.select(F.explode("toks").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("n")
     )

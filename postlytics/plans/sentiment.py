@@ -183,9 +183,8 @@ def post_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def post_hashed_tf(spark: SparkSession, base: str) -> DataFrame:
-    posts = posts_table(spark, base).where(F.col("text").isNotNull())
-    uniq = unique_posts(posts, svm.hashed_counts(F.col("text")).alias("counts"))
-    return uniq.select("post_id", F.explode(svm.sparse_counts(F.col("counts"))).alias("b")).select(
+    uniq = unique_posts(posts_table(spark, base), svm.hashed_counts(F.col("text")).alias("counts"))
+    return uniq.where(F.col("counts").isNotNull()).select("post_id", F.explode(svm.sparse_counts(F.col("counts"))).alias("b")).select(
         "post_id", F.col("b.bucket").cast("int").alias("bucket"), F.col("b.n").alias("n")
     )
 

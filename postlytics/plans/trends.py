@@ -14,7 +14,7 @@ from postlytics.functions import bucket_start, hashtag_tags, n_words, tokens, ut
 from postlytics.operators import text as text_ops
 from postlytics.operators.windows import batches, sliding, top_k, truncated_mean
 from postlytics.session import configure, run_folder, table_path
-from postlytics.sources.posts import earliest_copies, read_posts
+from postlytics.sources.posts import earliest_copies, read_posts, unique_posts
 
 
 def posts_table(spark: SparkSession, base: str) -> DataFrame:
@@ -115,17 +115,16 @@ def batch_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
 def batch_preview(spark: SparkSession, base: str) -> DataFrame:
     """The first ten posts of each one-second batch, by ``ts`` then ``post_id``.
 
-    Copies share ``(ts, post_id)``, so ``dense_rank`` gives them one rank and
-    the limit runs before copies are removed: only the few candidate rows per
-    batch are deduplicated, instead of shuffling the whole feed by post id.
+    ``row_number`` with a limit is planned as a ``WindowGroupLimit`` on both
+    sides of the shuffle by batch, so only ten rows per batch and partition
+    travel.
     """
-    posts = posts_table(spark, base).where(F.col("text").isNotNull() & F.col("ts").isNotNull())
-    keyed = posts.select(
+    posts = unique_posts(posts_table(spark, base), "ts", "text")
+    keyed = posts.where(F.col("ts").isNotNull() & F.col("text").isNotNull()).select(
         bucket_start(F.col("ts"), 1).alias("batch_start"), "ts", "post_id", "text"
     )
     w = Window.partitionBy("batch_start").orderBy("ts", "post_id")
-    first = keyed.withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= 10)
-    first = first.dropDuplicates(["batch_start", "post_id"])
+    first = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)
     toks = tokens(F.col("text"))
     return first.select(
         "batch_start",

@@ -24,28 +24,50 @@ POSTS_SCHEMA = T.StructType(
 POST_COLUMNS = [f.name for f in POSTS_SCHEMA.fields]
 
 
+def delivery_order(ties: tuple[str, ...] = ("text", "ts", "lang", "user_id")) -> Column:
+    """Sort key choosing the first-delivered copy of a post.
+
+    Earliest ``arrival_ts`` first; rows delivered at the same instant are
+    ordered by the ``ties`` columns with nulls last, so the choice is the same
+    on every run and partitioning.  Callers that only use some columns pass
+    just those: rows equal on them are interchangeable, and the scan then
+    skips the rest.
+    """
+    parts = [F.col("arrival_ts")]
+    for c in ties:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return F.struct(*parts)
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """Read the stored feed with its declared schema (no inference)."""
     return spark.read.schema(POSTS_SCHEMA).parquet(path)
 
 
 def unique_posts(posts: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per ``post_id`` carrying ``columns``.
+    """One row per ``post_id`` carrying ``columns`` of its first-delivered copy.
 
-    Only columns that all copies share may be requested, so any copy is a
-    valid representative.  Project narrow per-post measures *before* calling
-    this: the shuffle on ``post_id`` then moves numbers instead of whole
-    texts, and map-side partial aggregation drops most copies early.
+    Redelivered copies normally share every column but ``arrival_ts``; when
+    two rows under one id differ anyway, the earliest arrival decides, the
+    same copy a stream would have seen first.  Every requested column must
+    derive from ``ts`` and ``text`` only (rows tied on arrival, text and ts are
+    then interchangeable).  Project narrow per-post
+    measures *before* calling this: the shuffle on ``post_id`` then moves
+    numbers instead of whole texts, and the ``min_by`` aggregate is partial,
+    so most copies are dropped map-side.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    narrowed = posts.select(F.col("post_id"), *cols)
-    return narrowed.dropDuplicates(["post_id"])
+    key = delivery_order(("text", "ts")).alias("_k")
+    narrowed = posts.select(F.col("post_id"), key, F.struct(*cols).alias("_v"))
+    names = narrowed.schema["_v"].dataType.fieldNames()
+    first = narrowed.groupBy("post_id").agg(F.min_by("_v", "_k").alias("_v"))
+    return first.select("post_id", *[F.col("_v")[n].alias(n) for n in names])
 
 
 def earliest_copies(posts: DataFrame) -> DataFrame:
     """One row per ``post_id``: the copy delivered first, byte for byte."""
     rest = [c for c in POST_COLUMNS if c != "post_id"]
-    first = F.min_by(F.struct(*[F.col(c) for c in rest]), F.col("arrival_ts"))
+    first = F.min_by(F.struct(*[F.col(c) for c in rest]), delivery_order())
     return (
         posts.groupBy("post_id")
         .agg(first.alias("row"))
