@@ -9,7 +9,8 @@
   of no training row: a left anti join, so all copies of a training example
   leave the holdout while repeats among the rest stay.
 * The SVM is ``pyspark.ml.classification.LinearSVC`` (hinge loss, L2 penalty
-  ``reg/2 |w|^2``, no intercept, no scaling).  Scoring uses the learned weights
+  ``reg/2 |w|^2``, no intercept, no scaling), at most ``MAX_ITER`` passes and
+  stopping early once the objective changes by less than ``TOLERANCE``.  Scoring uses the learned weights
   as a literal array: ``w.x`` is a projection, with no model broadcast or UDF.
 """
 
@@ -28,6 +29,8 @@ TRAIN_FRACTION = 0.6
 SAMPLE_SEED = 13
 MAX_ITER = 100
 REG_PARAM = 0.01
+# Relative change of the objective at which the solver stops before MAX_ITER.
+TOLERANCE = 1e-4
 
 
 def hashed_counts(text: Column, num_features: int = NUM_FEATURES) -> Column:
@@ -66,12 +69,17 @@ def fit_weights(
     svm = LinearSVC(
         maxIter=max_iter,
         regParam=reg_param,
+        tol=TOLERANCE,
         fitIntercept=False,
         standardization=False,
         featuresCol="features",
         labelCol="label",
     )
-    model = svm.fit(data)
+    data = data.persist()
+    try:
+        model = svm.fit(data)
+    finally:
+        data.unpersist()
     return [float(w) for w in model.coefficients.toArray()]
 
 
