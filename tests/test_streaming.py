@@ -54,7 +54,8 @@ def test_late_rows_and_restart(spark, tmp_path):
         _write_trigger(spark, src, i, rows)
     _run_stamp(spark, src, run)
     first = _run_tags(spark, run)
-    assert first == {}  # nothing complete yet: the watermark is still at 00:05:40
+    # The watermark is at 00:05:40: every window of the first two triggers is complete.
+    assert first == {"a": 20, "ontime": 10}
     for i, rows in enumerate(TRIGGERS[3:], start=3):
         _write_trigger(spark, src, i, rows)
     _run_stamp(spark, src, run)  # resumes from its checkpoint
