@@ -215,8 +215,9 @@ def window_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
 def hashtag_peak_window(spark: SparkSession, base: str) -> DataFrame:
     """Per tag: the window with its highest count (earliest on ties) and its total.
 
-    The total is the sum of the tag's per-pane counts, taken from the same
-    pane aggregate as the windows, so the table is scanned once.
+    The peak is a ``max`` over ``(n, -start)`` per tag, a hash aggregate with
+    no sort; the total counts the tag's occurrences in posts with a ``ts``,
+    the posts that the windows count.
     """
     counts = window_hashtag_counts(spark, base)
     best = counts.groupBy("tag").agg(
