@@ -34,7 +34,8 @@ Key = tuple[int, int]
 def draw_splitters(rows: DataFrame, ranges: int) -> list[Key]:
     """Boundaries at the quantiles of a sample in which a row's chance grows with its ``weight``."""
     uniform = (F.shiftrightunsigned(F.xxhash64("text_hash", "id", F.lit(7)), 11) + 1) / float(1 << 53)
-    drawn = rows.orderBy(-F.log(uniform) / F.col("weight"), "text_hash", "id").limit(ranges * DRAWN)
+    total = rows.agg(F.sum("weight")).first()[0] or 1.0
+    drawn = rows.where(uniform * total < F.col("weight") * ranges * DRAWN)  # about ``ranges * DRAWN`` rows
     keys = sorted((r.text_hash, r.id) for r in drawn.select("text_hash", "id").collect())
     return keys[DRAWN::DRAWN]
 

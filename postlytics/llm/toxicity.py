@@ -4,7 +4,7 @@ Each n-gram counts once in a document.  Its feature value is the naive Bayes
 log-count ratio: how much more of the toxic documents hold it than of the
 others.  A logistic regression over these values gives the score.
 
-The model is fitted on at most ``sample_rows`` labelled documents, taken by a
+The model is fitted on about ``sample_rows`` labelled documents, taken by a
 hash of their id, in a single task; null and contradictory labels stay out.
 Null and empty texts are scored as texts without n-grams.  Without labelled
 rows of both kinds every score is 0.
@@ -63,7 +63,9 @@ def fit(texts: list[str], labels: np.ndarray, least_documents: int = 4, smoothin
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
     """Fit on documents (``doc_id``, ``text``) whose ``toxic`` label is in ``labels``."""
     clear = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("most")).where("toxic = most")
-    sample = clear.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).select("doc_id", "toxic")
+    share = sample_rows / max(clear.count(), 1)
+    drawn = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(5)), 11) / float(1 << 53) < share
+    sample = clear.where(drawn).select("doc_id", "toxic")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(list(batches), pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
