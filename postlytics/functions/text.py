@@ -44,7 +44,7 @@ def utf16_len(text: Column) -> Column:
 def hashtag_tags(toks: Column) -> Column:
     """Tags of a token array, in token order, repeats kept."""
     return F.transform(
-        F.filter(toks, lambda t: t.startswith("#")), lambda t: F.substring(t, 2, 1 << 30)
+        F.filter(toks, lambda t: t.startswith("#")), lambda t: t.substr(F.lit(2), F.length(t))
     )
 
 
@@ -57,9 +57,11 @@ def bucket_counts(buckets: Column, num_features: int = 100) -> Column:
     """Dense array of ``num_features`` token counts per bucket.
 
     Built row-locally (no explode and regroup), so hashing a table costs no
-    shuffle.
+    shuffle.  The outer one-element array binds the buckets, so that each text
+    is split and hashed once and not once for every bucket.
     """
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(num_features - 1)),
-        lambda b: F.size(F.filter(buckets, lambda x: x == b)),
+    every = F.sequence(F.lit(0), F.lit(num_features - 1))
+    counted = F.transform(
+        F.array(buckets), lambda own: F.transform(every, lambda b: F.size(F.filter(own, lambda x: x == b)))
     )
+    return F.when(buckets.isNotNull(), counted[0])

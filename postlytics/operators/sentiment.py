@@ -52,10 +52,8 @@ def in_sample(key: Column, fraction: float = TRAIN_FRACTION, seed: int = SAMPLE_
 
 
 def holdout(rows: DataFrame, train: DataFrame, on: tuple[str, ...] = ("label", "counts")) -> DataFrame:
-    """Rows of ``rows`` outside ``train`` whose ``on`` values match no training row."""
-    keys = train.select(*on).distinct()
-    rest = rows.join(train.select("line_id"), "line_id", "left_anti")
-    return rest.join(keys, list(on), "left_anti")
+    """Those of ``rows``, which aren't training rows, whose ``on`` values match no training row."""
+    return rows.join(train.select(*on).distinct(), list(on), "left_anti")
 
 
 def fit_weights(

@@ -8,10 +8,8 @@ window, never re-reading rows:
   ``hll_union_agg``);
 * length quantiles per window: KLL (``kll_sketch_agg_bigint`` /
   ``kll_merge_agg_bigint``);
-* heavy-hitter tags per window: Misra-Gries summaries of at most ``counters``
-  tags, merged by adding counts and subtracting the ``(counters+1)``-th
-  largest; an estimate is at most ``T / (counters + 1)`` under the true count,
-  where ``T`` is the window's total;
+* heavy-hitter tags per window: frequent-items sketches of a fixed number of
+  counters (``approx_top_k_accumulate`` / ``approx_top_k_combine``);
 * totals over the whole feed: a count-min sketch of ``depth`` x ``width``
   cells built as a grouped sum; an estimate never undercounts and exceeds the
   true count by at most ``e / width`` of all occurrences with probability
@@ -22,11 +20,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.operators.windows import expand_panes
-
 
 def count_min_estimates(occ: DataFrame, eps: float = 0.001, delta: float = 0.01, key: str = "tag") -> DataFrame:
     """``key, n_est`` for every key of ``occ`` (``key, n`` rows) from a count-min sketch.
@@ -48,10 +44,6 @@ def count_min_estimates(occ: DataFrame, eps: float = 0.001, delta: float = 0.01,
     )
 
 
-def pane_sketches(df: DataFrame, pane_col: str, aggs: dict) -> DataFrame:
-    return df.groupBy(pane_col).agg(*[a.alias(name) for name, a in aggs.items()])
-
-
 def window_start_of_panes(panes: DataFrame, length_s: int, slide_s: int, pane_s: int) -> DataFrame:
     """Each pane row copied once per sliding window that contains it (adds ``window_start``)."""
     j = F.explode(F.sequence(F.lit(0), F.lit(length_s // pane_s - 1))).alias("_j")
@@ -64,45 +56,25 @@ def window_start_of_panes(panes: DataFrame, length_s: int, slide_s: int, pane_s:
     return out.drop("_j", "pane")
 
 
-def misra_gries(counts: DataFrame, group: list[str], counters: int, n: str = "n") -> DataFrame:
-    """Misra-Gries summary per group of exact or merged counts: keep the
-    ``counters`` largest, each reduced by the next-largest count."""
-    w = Window.partitionBy(*group).orderBy(F.desc(n), F.asc("tag"))
-    ranked = counts.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= counters + 1)
-    cut = F.max(F.when(F.col("_r") == counters + 1, F.col(n))).over(Window.partitionBy(*group))
-    return (
-        ranked.withColumn(n, F.col(n) - F.coalesce(cut, F.lit(0)))
-        .where((F.col("_r") <= counters) & (F.col(n) > 0))
-        .drop("_r")
-    )
-
-
 def heavy_hitters(
-    tag_panes: DataFrame,
-    length_s: int,
-    slide_s: int,
-    pane_s: int,
-    counters: int = 2000,
-    report_share: float = 0.0075,
+    tags: DataFrame, length_s: int, slide_s: int, pane_s: int, counters: int = 8192, report_share: float = 0.0075
 ) -> DataFrame:
-    """Per sliding window, tags whose merged Misra-Gries count is at least
-    ``report_share`` of the window's occurrences.
+    """Per sliding window, tags whose estimated count is at least ``report_share`` of the window's occurrences.
 
-    ``tag_panes`` holds exact ``pane, tag, n`` counts.  Output:
-    ``window_start, tag, n_est``.
+    ``tags`` holds one row per occurrence (``pane, tag``).  Each pane gets a
+    frequent-items sketch of at most ``counters`` tags, whose estimates are off
+    by at most ``3.5 / counters`` of the total.  Output: ``window_start, tag, n_est``.
     """
-    pane_summary = misra_gries(tag_panes, ["pane"], counters)
-    totals = expand_panes(
-        tag_panes.groupBy("pane").agg(F.sum("n").alias("total")), ["total"], (), length_s, slide_s, pane_s
+    panes = tags.groupBy("pane").agg(
+        F.expr(f"approx_top_k_accumulate(tag, {counters})").alias("sketch"), F.count(F.lit(1)).alias("total")
     )
     merged = (
-        window_start_of_panes(pane_summary, length_s, slide_s, pane_s)
-        .groupBy("window_start", "tag")
-        .agg(F.sum("n").alias("n"))
+        window_start_of_panes(panes, length_s, slide_s, pane_s)
+        .groupBy("window_start")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("total").alias("total"))
     )
-    summary = misra_gries(merged, ["window_start"], counters)
-    return (
-        summary.join(totals.select("window_start", "total"), "window_start")
-        .where(F.col("n") >= F.col("total") * F.lit(report_share))
-        .select("window_start", "tag", F.col("n").cast("bigint").alias("n_est"))
+    most = math.ceil(2 / report_share)  # tags that can reach the share, and as many again
+    found = merged.select("window_start", "total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
+    return found.where(F.col("count") >= F.col("total") * report_share).select(
+        "window_start", F.col("item").alias("tag"), F.col("count").cast("bigint").alias("n_est")
     )

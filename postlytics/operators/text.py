@@ -9,24 +9,23 @@ from postlytics.functions import hashtag_tags, n_words, tokens, utf16_len
 from postlytics.sources.posts import unique_posts
 
 
-def post_measures(posts: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
-    """``post_id, ts, n_chars, n_words, tags`` (plus ``extra``) once per post with non-null text.
-
-    Measures are computed before the copy-removing shuffle, so the shuffle
-    moves two integers and a short tag array per post rather than the text.
-    Unused measures are pruned by the optimizer.
+def post_measures(
+    posts: DataFrame, measures: tuple[str, ...] = ("n_chars", "n_words", "tags"), extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """``post_id, ts``, the named ``measures`` and ``extra``, once per post with non-null text.
+
+    Measures are computed before the copy-removing shuffle, which moves just
+    what the caller names: two integers and a short tag array per post at most,
+    never the text.
     """
     text = F.col("text")
     toks = tokens(text)
+    known = {"n_chars": utf16_len(text), "n_words": F.size(toks), "tags": hashtag_tags(toks)}
+    columns = {name: known[name] for name in measures} | (extra or {})
     measured = unique_posts(
-        posts,
-        F.col("ts"),
-        utf16_len(text).alias("n_chars"),
-        F.size(toks).alias("n_words"),
-        hashtag_tags(toks).alias("tags"),
-        *[c.alias(name) for name, c in (extra or {}).items()],
+        posts, F.col("ts"), text.isNotNull().alias("has_text"), *[c.alias(name) for name, c in columns.items()]
     )
-    return measured.where(F.col("n_chars").isNotNull())
+    return measured.where("has_text").drop("has_text")
 
 
 def post_texts(posts: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def post_hashtag_tokens(posts: DataFrame) -> DataFrame:
 def post_hashtags(posts: DataFrame) -> DataFrame:
     """``post_id, pos, tag``: hash-sign tokens minus exactly one leading sign."""
     return post_hashtag_tokens(posts).select(
-        "post_id", "pos", F.substring("token", 2, 1 << 30).alias("tag")
+        "post_id", "pos", F.expr("substring(token, 2)").alias("tag")
     )
 
 
@@ -83,7 +82,7 @@ def tag_occurrences(measures: DataFrame, *keys: str) -> DataFrame:
 
 def hashtag_totals(posts: DataFrame) -> DataFrame:
     """``tag, n, n_posts`` over the whole feed (null ts still counts)."""
-    occ = tag_occurrences(post_measures(posts))
+    occ = tag_occurrences(post_measures(posts, ("tags",)))
     return occ.groupBy("tag").agg(
         F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_posts")
     )

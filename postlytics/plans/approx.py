@@ -18,8 +18,8 @@ HLL_LG_K = 14
 KLL_K = 2000
 
 
-def _timed_measures(spark: SparkSession, base: str) -> DataFrame:
-    m = post_measures(posts_table(spark, base)).where(F.col("ts").isNotNull())
+def _timed_measures(spark: SparkSession, base: str, measure: str) -> DataFrame:
+    m = post_measures(posts_table(spark, base), (measure,)).where(F.col("ts").isNotNull())
     return m.withColumn("pane", bucket_start(F.col("ts"), PANE_S))
 
 
@@ -29,12 +29,12 @@ def _with_end(df: DataFrame) -> DataFrame:
 
 
 def approx_hashtag_totals(spark: SparkSession, base: str) -> DataFrame:
-    occ = tag_occurrences(post_measures(posts_table(spark, base)))
+    occ = tag_occurrences(post_measures(posts_table(spark, base), ("tags",)))
     return sketches.count_min_estimates(occ.select("tag", "n"))
 
 
 def approx_window_distinct_tags(spark: SparkSession, base: str) -> DataFrame:
-    tags = _timed_measures(spark, base).select("pane", F.explode("tags").alias("tag"))
+    tags = _timed_measures(spark, base, "tags").select("pane", F.explode("tags").alias("tag"))
     # The sketch ignores empty strings, and '' is a valid tag: hash a prefixed form.
     keyed = F.concat(F.lit("#"), F.col("tag"))
     panes = tags.groupBy("pane").agg(F.hll_sketch_agg(keyed, HLL_LG_K).alias("sk"))
@@ -46,7 +46,7 @@ def approx_window_distinct_tags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_window_char_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    m = _timed_measures(spark, base)
+    m = _timed_measures(spark, base, "n_chars")
     panes = m.groupBy("pane").agg(
         F.kll_sketch_agg_bigint(F.col("n_chars").cast("bigint"), KLL_K).alias("sk"),
         F.count(F.lit(1)).alias("n"),
@@ -65,7 +65,5 @@ def approx_window_char_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_window_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
-    occ = tag_occurrences(_timed_measures(spark, base), "pane")
-    tag_panes = occ.groupBy("pane", "tag").agg(F.sum("n").alias("n"))
-    hh = sketches.heavy_hitters(tag_panes, WINDOW_LENGTH_S, WINDOW_SLIDE_S, PANE_S)
-    return _with_end(hh).select("window_start", "window_end", "tag", "n_est")
+    tags = _timed_measures(spark, base, "tags").select("pane", F.explode("tags").alias("tag"))
+    return _with_end(sketches.heavy_hitters(tags, WINDOW_LENGTH_S, WINDOW_SLIDE_S, PANE_S))

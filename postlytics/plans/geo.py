@@ -12,13 +12,12 @@ from postlytics.operators import clustering
 from postlytics.operators.windows import top_k, truncated_mean
 from postlytics.session import configure, run_folder, table_path
 from postlytics.sources import geo
+from postlytics.sources.lines import scan_text_lines
 
 K = 4
 MAX_ITER = 20
 SEED = 13
 
-_centers_cache: dict[tuple, list[clustering.Center]] = {}
-
 
 def geo_lines(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
@@ -43,13 +42,11 @@ def geo_messages(spark: SparkSession, base: str) -> DataFrame:
     return load_geo_posts(spark, base).select("line_id", "text")
 
 
-def fitted_centers(spark: SparkSession, base: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED):
-    """Centers of the k-means model for ``base``, fitted once per process."""
-    key = (spark.sparkContext.applicationId, table_path(base, "geo_lines"), k, max_iter, seed)
-    if key not in _centers_cache:
-        points = load_geo_posts(spark, base).select("lon", "lat")
-        _centers_cache[key] = clustering.fit_centers(points, k, max_iter, seed)
-    return _centers_cache[key]
+def fitted_centers(
+    spark: SparkSession, base: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED
+) -> list[clustering.Center]:
+    """Centers of a k-means model fitted on the current lines of ``base``."""
+    return clustering.fit_centers(load_geo_posts(spark, base), k, max_iter, seed)
 
 
 def clustered(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +94,7 @@ def geo_cluster_run(spark: SparkSession, base: str) -> DataFrame:
         points = parsed.where(F.col("reason").isNull()).select(
             *[f.name for f in geo.GEO_SCHEMA.fields]
         )
-        centers = fitted_centers(spark, base)
+        centers = clustering.fit_centers(points, K, MAX_ITER, SEED)
         clustering.centers_frame(spark, centers).write.parquet(f"{out}/centers")
         clustering.wssse(points, centers).write.parquet(f"{out}/cost")
         assigned = clustering.assign(points, centers)
@@ -123,6 +120,27 @@ def geo_cluster_run(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def cluster_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The geo job on plain text files: ``cluster, lon, lat, text`` of every valid line, by cluster.
+
+    Quarantine, centers, cost and report are written to a new run folder.
+    """
+    configure(spark)
+    out = run_folder(spark, "geo_text_files")
+    parsed = geo.parse_geo_lines(scan_text_lines(spark, paths)).persist()
+    try:
+        parsed.where("reason is not null").select("value", "reason").write.parquet(f"{out}/quarantine")
+        points = parsed.where("reason is null")
+        centers = clustering.fit_centers(points, K, MAX_ITER, SEED)
+        clustering.centers_frame(spark, centers).write.parquet(f"{out}/centers")
+        clustering.wssse(points, centers).write.parquet(f"{out}/cost")
+        report = clustering.assign(points, centers).select("cluster", "lon", "lat", "text")
+        report.orderBy("cluster").write.parquet(f"{out}/report")
+    finally:
+        parsed.unpersist()
+    return spark.read.parquet(f"{out}/report").orderBy("cluster")
+
+
 def cluster_spam_share(spark: SparkSession, base: str) -> DataFrame:
     c = clustered(spark, base)
     agg = c.groupBy("cluster").agg(

@@ -18,8 +18,6 @@ from postlytics.session import configure, run_folder, table_path
 from postlytics.sources import reviews
 from postlytics.sources.posts import unique_posts
 
-_weights_cache: dict[tuple, list[float]] = {}
-
 
 def review_lines(spark: SparkSession, base: str) -> DataFrame:
     configure(spark)
@@ -68,12 +66,8 @@ def holdout_difference(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trained_weights(spark: SparkSession, base: str) -> list[float]:
-    """SVM weights for the labelled lines of ``base``, trained once per process."""
-    key = (spark.sparkContext.applicationId, table_path(base, "review_lines"))
-    if key not in _weights_cache:
-        train = featurized(spark, base).where("in_train").select("counts", "label")
-        _weights_cache[key] = svm.fit_weights(train)
-    return _weights_cache[key]
+    """SVM weights trained on the current labelled lines of ``base``."""
+    return svm.fit_weights(featurized(spark, base).where("in_train").select("counts", "label"))
 
 
 def weights_frame(spark: SparkSession, weights: list[float]) -> DataFrame:
@@ -144,7 +138,7 @@ def sentiment_svm_run(spark: SparkSession, base: str) -> DataFrame:
     try:
         train = rows.where("in_train")
         test = svm.holdout(rows.where(~F.col("in_train")), train)
-        w = trained_weights(spark, base)
+        w = svm.fit_weights(train.select("counts", "label"))
         save_weights(spark, w, f"{out}/weights")
         scored = test.select("line_id", svm.margin(F.col("counts"), w).alias("score"), "label")
         scored.write.parquet(f"{out}/holdout_scores")
@@ -173,7 +167,7 @@ def scored_measures(spark: SparkSession, base: str) -> DataFrame:
     """Per unique post with text: ``post_id, ts, tags, score, prediction``."""
     w = trained_weights(spark, base)
     m = post_measures(
-        posts_table(spark, base), extra={"score": svm.text_margin(F.col("text"), w)}
+        posts_table(spark, base), ("tags",), extra={"score": svm.text_margin(F.col("text"), w)}
     )
     return m.withColumn("prediction", svm.predict(F.col("score")))
 

@@ -7,13 +7,16 @@ text (and, for time-based results, null ``ts``).
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+from hashlib import md5
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import bucket_start, hashtag_tags, n_words, tokens, utf16_len
 from postlytics.operators import text as text_ops
-from postlytics.operators.windows import batches, sliding, top_k, truncated_mean
-from postlytics.session import configure, run_folder, table_path
+from postlytics.operators.windows import WINDOW_LENGTH_S, WINDOW_SLIDE_S, batches, sliding, top_k, truncated_mean
+from postlytics.session import checkpoint_root, configure, table_path
 from postlytics.sources.posts import earliest_copies, read_posts, unique_posts
 
 
@@ -22,13 +25,13 @@ def posts_table(spark: SparkSession, base: str) -> DataFrame:
     return read_posts(spark, table_path(base, "posts"))
 
 
-def _measures(spark: SparkSession, base: str) -> DataFrame:
-    return text_ops.post_measures(posts_table(spark, base))
+def _measures(spark: SparkSession, base: str, *names: str) -> DataFrame:
+    return text_ops.post_measures(posts_table(spark, base), names)
 
 
 def _tag_rows(spark: SparkSession, base: str) -> DataFrame:
     """``post_id, ts, tag, n`` per post and distinct tag, posts with a ts only."""
-    m = _measures(spark, base).where(F.col("ts").isNotNull())
+    m = _measures(spark, base, "tags").where(F.col("ts").isNotNull())
     return text_ops.tag_occurrences(m, "ts")
 
 
@@ -79,9 +82,9 @@ def top_hashtags_overall(spark: SparkSession, base: str) -> DataFrame:
 # ---- one-second batches ----------------------------------------------------
 
 
-def _batch_stats(spark: SparkSession, base: str) -> DataFrame:
-    m = _measures(spark, base)
-    return batches(m, {"sum_chars": F.col("n_chars"), "sum_words": F.col("n_words")})
+def _batch_stats(spark: SparkSession, base: str, *measures: str) -> DataFrame:
+    """Posts per batch, and the sum of each measure as ``sum_<measure>``."""
+    return batches(_measures(spark, base, *measures), {f"sum_{m}": F.col(m) for m in measures})
 
 
 def batch_post_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -91,14 +94,14 @@ def batch_post_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_avg_chars(spark: SparkSession, base: str) -> DataFrame:
-    return _batch_stats(spark, base).select(
-        "batch_start", truncated_mean("sum_chars", "n").alias("avg_chars")
+    return _batch_stats(spark, base, "n_chars").select(
+        "batch_start", truncated_mean("sum_n_chars", "n").alias("avg_chars")
     )
 
 
 def batch_avg_words(spark: SparkSession, base: str) -> DataFrame:
-    return _batch_stats(spark, base).select(
-        "batch_start", truncated_mean("sum_words", "n").alias("avg_words")
+    return _batch_stats(spark, base, "n_words").select(
+        "batch_start", truncated_mean("sum_n_words", "n").alias("avg_words")
     )
 
 
@@ -140,9 +143,9 @@ def batch_preview(spark: SparkSession, base: str) -> DataFrame:
 # ---- sliding windows -------------------------------------------------------
 
 
-def _window_stats(spark: SparkSession, base: str) -> DataFrame:
-    m = _measures(spark, base)
-    return sliding(m, {"sum_chars": F.col("n_chars"), "sum_words": F.col("n_words")})
+def _window_stats(spark: SparkSession, base: str, *measures: str) -> DataFrame:
+    """Posts per window, and the sum of each measure as ``sum_<measure>``."""
+    return sliding(_measures(spark, base, *measures), {f"sum_{m}": F.col(m) for m in measures})
 
 
 def window_post_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -152,14 +155,14 @@ def window_post_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def window_avg_chars(spark: SparkSession, base: str) -> DataFrame:
-    return _window_stats(spark, base).select(
-        "window_start", "window_end", truncated_mean("sum_chars", "n").alias("avg_chars")
+    return _window_stats(spark, base, "n_chars").select(
+        "window_start", "window_end", truncated_mean("sum_n_chars", "n").alias("avg_chars")
     )
 
 
 def window_avg_words(spark: SparkSession, base: str) -> DataFrame:
-    return _window_stats(spark, base).select(
-        "window_start", "window_end", truncated_mean("sum_words", "n").alias("avg_words")
+    return _window_stats(spark, base, "n_words").select(
+        "window_start", "window_end", truncated_mean("sum_n_words", "n").alias("avg_words")
     )
 
 
@@ -175,27 +178,40 @@ def window_report(measures: DataFrame) -> DataFrame:
     )
 
 
-def overwrite_by_day(df: DataFrame, path: str, ts_col: str) -> None:
-    """Write ``df`` partitioned by the UTC day of ``ts_col``, replacing only
-    the days present in ``df`` (dynamic partition overwrite), so a backfill
-    of one time range leaves other days of the table untouched."""
-    (
-        df.withColumn("day", F.to_date(ts_col))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
+REPORT_SCHEMA = "window_start timestamp, window_end timestamp, n_posts bigint, avg_chars bigint, avg_words bigint"
+
+
+def replace_range(report: DataFrame, path: str, start: datetime, end: datetime) -> None:
+    """Make ``report`` all that the table at ``path`` holds of ``[start, end)`` by ``window_start``.
+
+    Rows outside the range stay as they are.  The table has one row for each
+    slide, so it is small and written anew; what stays of it is checkpointed first.
+    """
+    spark = report.sparkSession
+    report.limit(0).write.mode("append").parquet(path)  # so that there is a table
+    checkpoint_root(spark)
+    outside = (F.col("window_start") < F.lit(start)) | (F.col("window_start") >= F.lit(end))
+    kept = spark.read.schema(REPORT_SCHEMA).parquet(path).where(outside)
+    kept.unionByName(report).checkpoint().coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def backfill_window_stats(posts: DataFrame, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Compute the windowed report for windows starting in ``[start, end)``, replace that range of the table and return it."""
+    last = F.lit(end) + F.make_dt_interval(secs=F.lit(WINDOW_LENGTH_S))
+    near = posts.where(F.col("ts").isNull() | ((F.col("ts") >= F.lit(start)) & (F.col("ts") < last)))
+    inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
+    replace_range(window_report(text_ops.post_measures(near, ("n_chars", "n_words"))).where(inside), path, start, end)
+    return posts.sparkSession.read.schema(REPORT_SCHEMA).parquet(path).where(inside)
 
 
 def window_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Backfill of the windowed report: written, then read back."""
-    report = window_report(_measures(spark, base))
-    path = f"{run_folder(spark, 'window_stats')}/report"
-    overwrite_by_day(report, path, "window_start")
-    return spark.read.parquet(path).select(
-        "window_start", "window_end", "n_posts", "avg_chars", "avg_words"
-    )
+    """Backfill of the windowed report over the feed's whole time range, into one table for each feed."""
+    posts = posts_table(spark, base)
+    first, last = posts.agg(F.min("ts"), F.max("ts")).first()
+    if first is None:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    path = f"{checkpoint_root(spark)}/window_stats/{md5(base.encode()).hexdigest()}"
+    return backfill_window_stats(posts, path, first - timedelta(seconds=WINDOW_LENGTH_S), last + timedelta(seconds=1))
 
 
 def window_hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -205,11 +221,29 @@ def window_hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def trending_hashtags(posts: DataFrame, k: int = 10, length_s: int = WINDOW_LENGTH_S, slide_s: int = WINDOW_SLIDE_S) -> DataFrame:
+    """The ``k`` most frequent tags of every sliding window of any post table."""
+    timed = text_ops.post_measures(posts, ("tags",)).where(F.col("ts").isNotNull())
+    counts = sliding(text_ops.tag_occurrences(timed, "ts"), {"occ": F.col("n")}, ("tag",), length_s, slide_s)
+    totals = counts.select("window_start", "window_end", "tag", F.col("occ").cast("bigint").alias("n"))
+    return top_k(totals, ["window_start"], k).select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n")
+
+
 def window_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
-    ranked = top_k(window_hashtag_counts(spark, base), ["window_start"])
-    return ranked.select(
-        "window_start", "window_end", F.col("rank").cast("int"), "tag", "n"
-    )
+    return trending_hashtags(posts_table(spark, base))
+
+
+def hashtag_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of different tags used in one post, with the share of posts that hold both among those that hold either.
+
+    A post gives one row for each of its pairs; a tag's number of posts comes from a count of its own.
+    """
+    held = text_ops.post_measures(posts_table(spark, base), ("tags",)).select(F.array_sort(F.array_distinct("tags")).alias("tags"))
+    single = held.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
+    later = F.transform("tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
+    pairs = held.select(F.inline(F.flatten(later))).groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_posts"))
+    either = pairs.join(single.toDF("tag_a", "n_a"), "tag_a").join(single.toDF("tag_b", "n_b"), "tag_b")
+    return either.select("tag_a", "tag_b", "n_posts", (F.col("n_posts") / (F.col("n_a") + F.col("n_b") - F.col("n_posts"))).alias("share"))
 
 
 def hashtag_peak_window(spark: SparkSession, base: str) -> DataFrame:

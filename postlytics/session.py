@@ -9,7 +9,6 @@ private scratch folder, so unit tests and single-machine runs work unchanged.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,11 +55,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A new, empty folder under the checkpoint root for one run of ``job``."""
-    path = f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """Path of a new folder under the checkpoint root for one run of ``job``."""
+    return f"{checkpoint_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
 def table_path(base: str, name: str) -> str:

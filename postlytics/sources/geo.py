@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlytics.sources.lines import numbered
+
 GEO_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -55,9 +57,10 @@ def _long(raw: Column) -> Column:
 def parse_geo_lines(lines: DataFrame) -> DataFrame:
     """Typed columns plus a ``reason`` (null for valid lines) for every line.
 
-    Input columns: ``line_id`` and ``value``.  Output keeps both and adds
+    Input columns: ``value`` and, where lines are numbered, ``line_id``.  Output keeps both and adds
     ``lon, lat, ts_ms, user_id, spam, text, reason``.
     """
+    lines = numbered(lines)
     line = strip_final_cr(F.col("value"))
     parts = F.split(line, ",", 5)
     rest = F.get(parts, 4)
@@ -71,7 +74,7 @@ def parse_geo_lines(lines: DataFrame) -> DataFrame:
         _long(F.get(parts, 2)).alias("ts_ms"),
         _long(F.get(parts, 3)).alias("user_id"),
         F.when(flagged, rest.substr(1, 1).cast("int")).alias("spam"),
-        F.when(flagged, F.substring(rest, 3, 1 << 30)).otherwise(rest).alias("text"),
+        F.when(flagged, rest.substr(F.lit(3), F.length(rest))).otherwise(rest).alias("text"),
     )
     reason = (
         F.when(F.col("_n") < 5, F.lit("too few fields"))

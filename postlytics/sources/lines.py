@@ -15,3 +15,12 @@ def scan_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     parallel.
     """
     return spark.read.text(paths, wholetext=False).select(F.col("value"))
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """``lines`` with a ``line_id``: the one they have, or else a 64-bit hash of the line.
+
+    Lines of plain text files have no number of their own.  The hash is the
+    same on every read; equal lines share it.
+    """
+    return lines if "line_id" in lines.columns else lines.withColumn("line_id", F.xxhash64("value"))

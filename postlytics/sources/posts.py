@@ -28,15 +28,11 @@ def delivery_order(ties: tuple[str, ...] = ("text", "ts", "lang", "user_id")) ->
     """Sort key choosing the first-delivered copy of a post.
 
     Earliest ``arrival_ts`` first; rows delivered at the same instant are
-    ordered by the ``ties`` columns with nulls last, so the choice is the same
-    on every run and partitioning.  Callers that only use some columns pass
-    just those: rows equal on them are interchangeable, and the scan then
-    skips the rest.
+    ordered by a 64-bit hash of the ``ties`` columns, so the choice is the same
+    on every run and partitioning while the shuffle carries no text.  Callers
+    that only use some columns pass just those.
     """
-    parts = [F.col("arrival_ts")]
-    for c in ties:
-        parts += [F.col(c).isNull(), F.col(c)]
-    return F.struct(*parts)
+    return F.struct(F.col("arrival_ts"), F.xxhash64(*ties))
 
 
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
@@ -52,8 +48,8 @@ def unique_posts(posts: DataFrame, *columns: str | Column) -> DataFrame:
     same copy a stream would have seen first.  Every requested column must
     derive from ``ts`` and ``text`` only (rows tied on arrival, text and ts are
     then interchangeable).  Project narrow per-post
-    measures *before* calling this: the shuffle on ``post_id`` then moves
-    numbers instead of whole texts, and the ``min_by`` aggregate is partial,
+    measures *before* calling this, and only those in use: the shuffle on
+    ``post_id`` then moves numbers instead of whole texts, and the ``min_by`` aggregate is partial,
     so most copies are dropped map-side.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.sources.lines import numbered
+
 SEPARATOR = "  \t"
 # Characters up to U+0020 at either end, removed from the label field.
 CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
@@ -22,6 +24,7 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 def parse_labelled_lines(lines: DataFrame) -> DataFrame:
     """``line_id, value, text, label, reason`` for every line (reason null when valid)."""
+    lines = numbered(lines)
     fields = F.split(F.col("value"), SEPARATOR, -1)
     raw_label = F.regexp_replace(F.get(fields, 1), CONTROL_EDGES, "")
     parsed = lines.select(

@@ -301,18 +301,43 @@ def start_geo_assign(spark: SparkSession, source: str, out: str, checkpoint: str
 # ---- trigger preview --------------------------------------------------------------
 
 
-def preview_rows(batch: DataFrame, k: int = 10) -> DataFrame:
+def first_of_seconds(batch: DataFrame, k: int = 10) -> DataFrame:
     """First ``k`` delivered rows of every arrival second, by ts (nulls last), post id, arrival."""
     trig = F.date_trunc("second", F.col("arrival_ts")).alias("trigger_start")
     w = Window.partitionBy("trigger_start").orderBy(
         F.asc_nulls_last("ts"), F.asc("post_id"), F.asc("arrival_ts")
     )
-    ranked = batch.select(trig, "*").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select(
+    return batch.select(trig, "*").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+def preview_columns(rows: DataFrame) -> DataFrame:
+    return rows.select(
         "trigger_start", F.col("rank").cast("int"), "post_id", "text", *post_measure_columns(F.col("text"))
     )
 
 
 def start_trigger_preview(spark: SparkSession, source: str, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    return _start(post_stream(spark, source), checkpoint, trigger, batch_writer(out, preview_rows))
+    """Write the preview of every arrival second once, when a later second has begun.
+
+    A second may span micro-batches: the first rows of the newest one are
+    carried over, under the batch's id, to the next batch.
+    """
+    kept = [f.name for f in POSTS_SCHEMA.fields]
+    second = F.date_trunc("second", F.col("arrival_ts"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        if batch_id:
+            carried = session.read.schema(POSTS_SCHEMA).parquet(f"{out}/carried/batch_id={batch_id - 1}")
+            batch = batch.select(kept).unionByName(carried)
+        first = first_of_seconds(batch).persist()
+        try:
+            newest = first.agg(F.max("trigger_start")).first()[0]
+            done = first.where(F.col("trigger_start") < F.lit(newest))
+            preview_columns(done).write.mode("overwrite").parquet(f"{out}/preview/batch_id={batch_id}")
+            first.where(second == F.lit(newest)).select(kept).write.mode("overwrite").parquet(f"{out}/carried/batch_id={batch_id}")
+        finally:
+            first.unpersist()
+
+    return _start(post_stream(spark, source), checkpoint, trigger, write)

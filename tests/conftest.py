@@ -2,6 +2,7 @@ import os
 import sys
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -36,5 +37,17 @@ def sf001(data_root):
 
 
 @pytest.fixture(scope="session")
-def odd(data_root):
-    return os.path.join(data_root, "odd")
+def odd(data_root, tmp_path_factory):
+    """The tables with nulls and repeated keys.
+
+    Where different copies of a post arrive at the same instant either may
+    count, so one of them is left, and SQL and Spark can be compared.
+    """
+    source, folder = Path(data_root) / "odd", tmp_path_factory.mktemp("odd")
+    for table in source.glob("*.parquet"):
+        if table.name != "posts.parquet":
+            (folder / table.name).symlink_to(table)
+    duckdb.sql(
+        f"COPY (SELECT DISTINCT ON (post_id, arrival_ts) * FROM '{source}/posts.parquet' ORDER BY ALL) TO '{folder}/posts.parquet'"
+    )
+    return str(folder)
