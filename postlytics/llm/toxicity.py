@@ -86,9 +86,9 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
         seen = np.empty(BUCKETS, np.int64)
 
         def margin(text: bytes) -> float:
-            return max(float(weights[bucket_ngrams(text.decode(), SIZES, BUCKETS, seen)].sum()) + bias, -700.0)
+            return float(weights[bucket_ngrams(text.decode(), SIZES, BUCKETS, seen)].sum()) + bias
 
-        return lambda texts: [(float(1 / (1 + np.exp(-margin(x)))),) for x in texts]
+        return lambda texts: [(float(1 / (1 + np.exp(min(-margin(x), 700.0)))) if bias > -np.inf else 0.0,) for x in texts]
 
     return map_texts(docs, prepare, "toxicity double", keep_text=False)
 
