@@ -33,8 +33,17 @@ class Model(NamedTuple):
     bias: float
 
 
-def fit(texts: list[str], labels: np.ndarray, least_documents: int = 4, smoothing: float = 10.0, epochs: int = 12, rate: float = 0.02, decay: float = 1e-4) -> Model:
-    """Fit on texts labelled 0 or 1."""
+def fit(
+    texts: list[str],
+    labels: np.ndarray,
+    least_documents: int = 4,
+    smoothing: float = 3.0,
+    toxic_weight: float = 4.0,
+    epochs: int = 12,
+    rate: float = 0.02,
+    decay: float = 1e-4,
+) -> Model:
+    """Fit on texts labelled 0 or 1.  An error on a toxic text, the rarer kind, counts ``toxic_weight`` times."""
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(BUCKETS, np.float32), -np.inf)
     seen = np.empty(BUCKETS, np.int64)
@@ -55,6 +64,7 @@ def fit(texts: list[str], labels: np.ndarray, least_documents: int = 4, smoothin
             size = 1 + values @ values
             margin = weights[grams[i]] @ values + bias
             miss = labels[i] - 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
+            miss *= toxic_weight if labels[i] else 1
             weights[grams[i]] += 50 * step * miss * values / size - step * decay * weights[grams[i]]
             bias += 5 * step * miss
     return Model((weights * ratio).astype(np.float32), float(bias))
