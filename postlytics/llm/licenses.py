@@ -1,11 +1,11 @@
 """License detection by a positional index of rare licence words.
 
 Each template is a sentence with a key phrase that must stand in a text word
-for word.  Inverse document frequencies over the whole table pick the rarest
-word of every key phrase; the texts' places of these words are looked up, the
-template is laid over the text at the matching relative position, and the key
-phrase is verified.  As every place of a phrase holds its rarest word, none is
-missed.
+for word.  Inverse document frequencies over the whole table pick the two
+rarest words of every key phrase.  A text's places of these words, less their
+positions in the phrase, say where the phrase may start; starts that both words
+agree on are intersected, and there the whole key phrase is verified.  As every
+place of a phrase holds its rarest words, none is missed.
 
 Texts are lower-cased and split at ASCII characters other than letters and
 digits.  Null texts count as empty: no words, no labels, score 0.
@@ -13,6 +13,7 @@ digits.  Null texts count as empty: no words, no labels, score 0.
 
 from __future__ import annotations
 
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,7 @@ TEMPLATES = [
     Template("bsd", "licensed under the", "bsd 3 clause", "license"),
 ]
 
+RARE_WORDS = 2  # of each key phrase
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
@@ -48,38 +50,45 @@ def words(text: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), SEPARATORS), lambda w: w != "")
 
 
-def rarest_words(docs: DataFrame, templates: list[Template] = TEMPLATES) -> dict[str, str]:
-    """The word of each key phrase that the fewest texts hold, by phrase; ties by word."""
+def rarest_words(docs: DataFrame, templates: list[Template] = TEMPLATES) -> dict[str, list[str]]:
+    """The words of each key phrase that the fewest texts hold, rarest first, by phrase; ties by word."""
     vocabulary = sorted({w for t in templates for w in t.phrase.split()})
     held = docs.select(F.explode(F.array_intersect(words("text"), F.array(*map(F.lit, vocabulary)))).alias("word"))
     frequency = {r.word: r.n for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
-    return {t.phrase: min(t.phrase.split(), key=lambda w: (frequency.get(w, 0), w)) for t in templates}
+    return {t.phrase: sorted({*t.phrase.split()}, key=lambda w: (frequency.get(w, 0), w))[:RARE_WORDS] for t in templates}
 
 
-def _match(template: Template, rare: str, place: Column) -> Column:
-    """The template laid over the text so that its rare word is at ``place``: null unless the phrase is there."""
+def _starts(phrase: str, rare: list[str]) -> Column:
+    """Where the phrase may start: all its rare words stand at their relative positions."""
+
+    def starts(word: str) -> Column:
+        own = F.filter("places", lambda p: F.get("words", p) == word)
+        return F.transform(own, lambda p: p - phrase.split().index(word))
+
+    return reduce(F.array_intersect, map(starts, rare))
+
+
+def _match(template: Template, start: Column) -> Column:
+    """The template laid over the text so that its key phrase is at ``start``: null unless the phrase is there."""
     phrase, sentence = template.phrase.split(), f"{template.before} {template.phrase} {template.after}".split()
-    text, start = F.col("words"), place - phrase.index(rare)
     first = start - len(template.before.split())
-    same = [F.coalesce(F.get(text, first + k) == w, F.lit(False)).cast("int") for k, w in enumerate(sentence)]
-    there = (F.get(text, place) == rare) & (start >= 0)
+    same = [F.coalesce(F.get("words", first + k) == w, F.lit(False)).cast("int") for k, w in enumerate(sentence)]
+    there = start >= 0
     for k, w in enumerate(phrase):
-        there = there & F.coalesce(F.get(text, start + k) == w, F.lit(False))
+        there = there & F.coalesce(F.get("words", start + k) == w, F.lit(False))
     fields = F.struct(
         F.lit(template.label).alias("label"), F.lit(template.base).alias("base"), start.cast("long").alias("start"), (sum(same, F.lit(0)) / len(sentence)).alias("share")
     )
     return F.when(there, fields)
 
 
-def find_licenses(docs: DataFrame, rare: dict[str, str], templates: list[Template] = TEMPLATES) -> DataFrame:
+def find_licenses(docs: DataFrame, rare: dict[str, list[str]], templates: list[Template] = TEMPLATES) -> DataFrame:
     """``docs`` with ``words`` in place of ``text`` and ``licenses``: label, base, start word and share of the sentence for every place."""
-    if any(t.phrase.split().count(rare[t.phrase]) > 1 for t in templates):
-        raise ValueError("a phrase repeats its rarest word")
-    anchors = F.array(*map(F.lit, sorted(set(rare.values()))))
+    anchors = F.array(*map(F.lit, sorted({w for t in templates for w in rare[t.phrase]})))
     split = docs.withColumn("words", words("text")).drop("text")
     places = F.filter(F.transform("words", lambda w, i: F.when(F.array_contains(anchors, w), i)), lambda i: i.isNotNull())
     placed = split.withColumn("places", F.when(F.arrays_overlap("words", anchors), places).otherwise(F.array().cast("array<int>")))
-    laid = F.flatten(F.transform("places", lambda p: F.array(*(_match(t, rare[t.phrase], p) for t in templates))))
+    laid = F.concat(*(F.transform(_starts(t.phrase, rare[t.phrase]), partial(_match, t)) for t in templates))
     return placed.withColumn("licenses", F.filter(laid, lambda m: m.isNotNull())).drop("places")
 
 
