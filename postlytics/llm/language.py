@@ -108,7 +108,7 @@ def identify_language(docs: DataFrame, profiles: Profiles, size: int = PROFILE_S
 
     Columns of these names are replaced; all other columns stay.
     """
-    
+
     def prepare() -> Callable[[list[bytes]], list[tuple]]:
         classify = _classifier(profiles, size)
         return lambda texts: [classify(x) for x in texts]

@@ -7,9 +7,9 @@ without a piece become byte pieces.
 
 Spaces only start pieces and line feeds are never part of one, so a text falls
 into stretches that merge independently; each task remembers the ids of those
-it has met.  In every Arrow batch an eighth of the new stretches is also encoded
-by the ``sentencepiece`` library, and a difference is an error, which a
-vocabulary of another type would cause.
+it has met.  In every Arrow batch the new stretches are also encoded by the
+``sentencepiece`` library, and a difference is an error, which a vocabulary of
+another type would cause.
 
 Null texts count as empty and get the begin and end ids only.
 """
@@ -34,7 +34,6 @@ from postlytics.llm.common import map_texts, read_table
 SPACE = "▁"
 GONE = -1
 LONG = 64  # characters of a stretch, from which on a heap is faster
-CHECKED = 8
 REMEMBERED = 500_000  # stretches, some 250 bytes each
 
 
@@ -136,16 +135,16 @@ class PieceCodec:
         return self.results[found], np.where(fits, self.cost[self.results[found]], np.inf)
 
     def learn(self, new: list[str]) -> None:
-        """Encode new stretches; one in ``CHECKED`` is compared with the library."""
+        """Encode new stretches and compare the result with the library's."""
         for c in set().union(*new) - self.symbols.keys():  # characters that no piece has
             self.symbols[c] = len(self.spellings)
             self.spellings.append([self.bytes.get(b, self.library.unk_id()) for b in c.encode()])
         new.sort(key=len)
         short = bisect_right(new, LONG, key=len)
         found = [*self.merge_short(new[:short]), *map(self.merge_long, new[short:])]
-        theirs = self.library.encode("\n" + "\n".join(new[::CHECKED]))[1:]
+        theirs = self.library.encode("\n" + "\n".join(new))[1:]
         feed = pack("<I", self.spellings[self.symbols["\n"]][0])
-        if new and np.array(theirs, "<u4").tobytes() != b"".join(feed + x for x in found[::CHECKED]):
+        if new and np.array(theirs, "<u4").tobytes() != b"".join(feed + x for x in found):
             raise ValueError("the sentencepiece library encodes a text of this batch otherwise")
         self.known.update(zip(new, found, strict=True))
 
