@@ -3,13 +3,13 @@
 * ``start_stamping``: raw posts -> rows stamped with their delivery watermark.
 * ``start_window_job``: stamped rows -> per-window (or per-batch) results,
   appended once per completed window.  Late (post, window) pairs are dropped
-  by the stamps; each post counts once per window (``dropDuplicates`` on
-  ``post_id`` and the window, state evicted by the event-time watermark), and
+  by the stamps; each post counts once, as its first-arriving copy, and
   the aggregate runs in append mode so a window is written only when it is
   complete.  Rows without text still flow into the plan, so that they move the
   event-time watermark: a null-text filter would be pushed below the
   watermark into the scan.  They are excluded inside the aggregates instead.
-* ``start_post_measures`` / ``start_post_scores``: per post, first copy only.
+* ``start_post_measures`` / ``start_post_scores``: stamped rows -> results per
+  post, first copy only.
 * ``start_geo_assign``: geo lines -> nearest fixed center, with quarantine.
 * ``start_trigger_preview``: first rows of every arrival second.
 * ``start_ingest``: land the raw feed exactly once (file sink + checkpoint).
@@ -17,6 +17,11 @@
 Jobs write through ``foreachBatch`` to ``<out>/batch_id=<id>`` folders with
 overwrite, so a re-run micro-batch replaces its own output instead of
 duplicating it; ``read_results`` reads all batch folders back as one table.
+
+Copies of a post may arrive at any time, so jobs that count or score posts keep
+one state key per post id for good.  Stamped batches hold each post once; a job
+that has fallen behind and takes several of them in one micro-batch may pick
+any of their copies.
 """
 
 from __future__ import annotations
@@ -114,10 +119,9 @@ def window_pairs(
 ) -> DataFrame:
     """One row per (post, window) that the post counts in, with its measures.
 
-    Measures (and the sentiment score) are computed once per row, before the
-    window expansion copies the row into each of its windows.
+    Later copies go, and measures (and the sentiment score) are computed, before
+    the window expansion copies the row into each of its windows.
     """
-    timed = stamped.withWatermark("ts", f"{delay_s} seconds")
     text = F.col("text")
     toks = tokens(text)
     measures: list[Column] = [
@@ -130,14 +134,15 @@ def window_pairs(
     ]
     if weights is not None:
         measures.append(F.when(text.isNotNull(), svm.predict(svm.text_margin(text, weights))).alias("prediction"))
-    measured = timed.select(*measures)
+    # The watermark comes after the copy removal, which would drop late rows otherwise.
+    measured = _first_copies(stamped.select(*measures)).withWatermark("ts", f"{delay_s} seconds")
     if slide_s == length_s:
         window = F.window("ts", f"{length_s} seconds")
     else:
         window = F.window("ts", f"{length_s} seconds", f"{slide_s} seconds")
     pairs = measured.select(window.alias("window"), *[c for c in measured.columns if c != "ts"])
     on_time = F.col("wm_prev").isNull() | (F.col("window.end") > F.col("wm_prev"))
-    return pairs.where(on_time).dropDuplicates(["post_id", "window"])
+    return pairs.where(on_time)
 
 
 def _bounds(prefix: str) -> list[Column]:
@@ -238,10 +243,15 @@ def start_window_job(
 
 
 def _first_copies(posts: DataFrame) -> DataFrame:
-    """Drop later copies of a post id (state keyed by post id; copies share their text)."""
+    """Drop copies of posts that an earlier micro-batch held."""
     return posts.dropDuplicates(["post_id"])
 
 
+def _stamped_posts(spark: SparkSession, stamped_root: str) -> DataFrame:
+    """Stamped rows other than markers, which have no post id."""
+    return stamped_stream(spark, stamped_root).where(F.col("post_id").isNotNull())
+
+
 def post_measure_columns(text: Column) -> list[Column]:
     toks = tokens(text)
     return [
@@ -251,16 +261,16 @@ def post_measure_columns(text: Column) -> list[Column]:
     ]
 
 
-def start_post_measures(spark: SparkSession, source: str, out: str, checkpoint: str,
+def start_post_measures(spark: SparkSession, stamped_root: str, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    posts = _first_copies(post_stream(spark, source))
+    posts = _first_copies(_stamped_posts(spark, stamped_root))
     measures = posts.select("post_id", *post_measure_columns(F.col("text")))
     return _start(measures, checkpoint, trigger, path=out)
 
 
-def start_post_scores(spark: SparkSession, source: str, out: str, checkpoint: str,
+def start_post_scores(spark: SparkSession, stamped_root: str, out: str, checkpoint: str,
                       weights: list[float], trigger: dict | None = None) -> StreamingQuery:
-    posts = _first_copies(post_stream(spark, source)).where(F.col("text").isNotNull())
+    posts = _first_copies(_stamped_posts(spark, stamped_root)).where(F.col("text").isNotNull())
     score = svm.text_margin(F.col("text"), weights)
     scored = posts.select("post_id", score.alias("score")).withColumn(
         "prediction", svm.predict(F.col("score"))

@@ -8,12 +8,16 @@ out of every window that ends at or before the watermark of the trigger
 Spark's own streaming watermark lags one more micro-batch behind that rule
 (late rows are filtered with the previous batch's eviction watermark) and
 depends on how rows happen to be grouped into micro-batches.  This stage
-therefore records, for every delivered row, the watermark in force when its
+therefore records, for every delivered post, the watermark in force when its
 arrival second was delivered (``wm_prev``).  It carries only one value from
 micro-batch to micro-batch, the greatest ``ts`` seen so far, in a one-row
 progress table per batch id, so the stamps do not depend on how many
 arrival seconds a micro-batch holds.
 
+Of the copies of a post within a micro-batch only the first to arrive is
+written on; the others still count for the watermark.  Copies in later
+micro-batches are dropped by the jobs that follow, which remember post ids.
+
 Downstream, windowed aggregates drop the (post, window) pairs with
 ``window_end <= wm_prev``.  Spark's own watermark is never stricter than
 these stamps, so its state eviction and append-mode output stay exact.
@@ -25,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlytics.sources.posts import POSTS_SCHEMA
+from postlytics.sources.posts import POSTS_SCHEMA, earliest_copies
 
 WATERMARK_DELAY_S = 30
 
@@ -45,9 +49,9 @@ def read_carry(spark, out: str, batch_id: int):
 
 
 def stamp(batch: DataFrame, carry, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
-    """Add ``wm_prev`` to every row of one micro-batch of posts.
+    """The first copy of every post of one micro-batch, with ``wm_prev``.
 
-    Rows are grouped by arrival second; the small per-second table gets the
+    All rows, later copies included, are grouped by arrival second; the small per-second table gets the
     running maximum of ``ts`` over earlier seconds (and ``carry``), and is
     joined back.  Its size is bounded by the seconds a micro-batch spans.
     """
@@ -59,7 +63,7 @@ def stamp(batch: DataFrame, carry, delay_s: int = WATERMARK_DELAY_S) -> DataFram
         prior = F.greatest(prior, F.lit(carry).cast("timestamp"))
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_s))
     marks = per_second.select("arrival_s", (prior - delay).alias("wm_prev"))
-    return batch.withColumn("arrival_s", second).join(marks, "arrival_s").drop("arrival_s")
+    return earliest_copies(batch).withColumn("arrival_s", second).join(marks, "arrival_s").drop("arrival_s")
 
 
 def stamp_batch(batch: DataFrame, batch_id: int, out: str, delay_s: int = WATERMARK_DELAY_S) -> None:

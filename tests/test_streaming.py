@@ -65,6 +65,23 @@ def test_late_rows_and_restart(spark, tmp_path):
     assert late == {40: 10, 41: 5}
 
 
+def test_only_the_first_arriving_copy_counts(spark, tmp_path):
+    """Copies that differ in time and text, within one micro-batch and across two."""
+    src, run = str(tmp_path / "src"), str(tmp_path / "run")
+    batches = [
+        [(1, "00:00:01", 5, "#later"), (1, "00:00:21", 0, "#first"), (2, "00:00:02", 1, "#two"), (3, "00:00:02", 2, None)],
+        [(2, "00:04:00", 10, "#changed"), (3, "00:00:02", 11, "#changed"), (None, "02:00:00", 12, None)],
+    ]
+    for i, rows in enumerate(batches):
+        data = [(p, _ts(t), DAY + dt.timedelta(hours=3, seconds=s), 1, "en", text) for p, t, s, text in rows]
+        spark.createDataFrame(data, POSTS_SCHEMA).write.parquet(f"{src}/t{i}")
+        jobs.run_to_end(jobs.start_stamping(spark, src, f"{run}/stamp", f"{run}/ck-stamp", jobs.REPLAY_TRIGGER))
+        totals = _run_tags(spark, run)
+        jobs.run_to_end(jobs.start_post_measures(spark, f"{run}/stamp", f"{run}/measures", f"{run}/ck-measures", jobs.REPLAY_TRIGGER))
+    assert totals == {"first": 10, "two": 10}
+    assert {r.post_id: r.hashtags for r in spark.read.parquet(f"{run}/measures").collect()} == {1: ["first"], 2: ["two"], 3: None}
+
+
 def test_replayed_batch_id_overwrites(spark, tmp_path):
     out = str(tmp_path / "stamp")
     batch = spark.createDataFrame(
