@@ -4,6 +4,8 @@ per-cluster breakdowns of spam flags, text statistics and hashtags."""
 
 from __future__ import annotations
 
+from math import gcd
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -176,3 +178,31 @@ def cluster_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
     return top_k(counts, ["cluster"]).select(
         "cluster", F.col("rank").cast("int"), "tag", "n"
     )
+
+
+def trending_by_group(messages: DataFrame, keys: list[str], k: int = 5, length_ms: int = 1_800_000, slide_ms: int = 600_000) -> DataFrame:
+    """The ``k`` most frequent tags of each group (``keys``) in each sliding window.
+
+    ``messages`` has the keys, ``text`` and ``ts_ms``, milliseconds since 1970.  Times stay whole
+    numbers, because some lines carry times beyond what a timestamp holds.  Tags are counted in panes
+    first, and only the pane totals are copied into their windows.
+    """
+    pane_ms = gcd(length_ms, slide_ms)
+    timed = messages.where(F.col("ts_ms").isNotNull())
+    pane = (F.col("ts_ms") - F.pmod("ts_ms", F.lit(pane_ms))).alias("pane")
+    tags = timed.select(*keys, pane, F.explode(hashtag_tags(tokens(F.col("text")))).alias("tag"))
+    panes = tags.groupBy(*keys, "pane", "tag").agg(F.count(F.lit(1)).alias("n"))
+    back = F.explode(F.sequence(F.lit(0), F.lit(length_ms - pane_ms), F.lit(pane_ms))).alias("back")
+    starts = panes.select(*keys, "tag", "n", "pane", back).withColumn("window_start_ms", F.col("pane") - F.col("back"))
+    inside = starts.where(F.pmod("window_start_ms", F.lit(slide_ms)) == 0)
+    counts = inside.groupBy(*keys, "window_start_ms", "tag").agg(F.sum("n").alias("n"))
+    ranked = top_k(counts, [*keys, "window_start_ms"], k)
+    return ranked.select(*keys, "window_start_ms", F.col("rank").cast("int"), "tag", "n")
+
+
+def geo_window_trending(spark: SparkSession, base: str) -> DataFrame:
+    """What trends where: the ranking of each location cluster, with every line's cluster written beside it."""
+    out = run_folder(spark, "geo_window_trending")
+    clustered(spark, base).select("line_id", "cluster", "ts_ms", "text").write.parquet(f"{out}/clusters")
+    trending_by_group(spark.read.parquet(f"{out}/clusters"), ["cluster"]).write.parquet(f"{out}/trending")
+    return spark.read.parquet(f"{out}/trending")

@@ -16,6 +16,7 @@ from postlytics.plans import geo as geo_plan
 from postlytics.plans.trends import posts_table
 from postlytics.session import configure, run_folder, table_path
 from postlytics.sources import reviews
+from postlytics.sources.lines import scan_text_lines
 from postlytics.sources.posts import unique_posts
 
 
@@ -160,6 +161,60 @@ def sentiment_svm_run(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def classify_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The sentiment job on plain text files: ``text, label, score, prediction`` of every test line.
+
+    Lines of text files have no number that a draw could go by, and equal lines are drawn
+    apart.  So the draw is random and written down before anything uses it.  Quarantine,
+    weights, AUROC and results are written to the same new run folder.
+    """
+    configure(spark)
+    out = run_folder(spark, "sentiment_text_files")
+    parsed = reviews.parse_labelled_lines(scan_text_lines(spark, paths))
+    drawn = F.rand(svm.SAMPLE_SEED) < svm.TRAIN_FRACTION
+    parsed.select("value", "text", "label", "reason", drawn.alias("in_train")).write.parquet(f"{out}/lines")
+    lines = spark.read.parquet(f"{out}/lines")
+    lines.where("reason is not null").select("value", "reason").write.parquet(f"{out}/quarantine")
+    rows = lines.where("reason is null").select("text", "label", "in_train", svm.hashed_counts(F.col("text")).alias("counts"))
+    train = rows.where("in_train")
+    weights = svm.fit_weights(train.select("counts", "label"))
+    save_weights(spark, weights, f"{out}/weights")
+    scored = svm.holdout(rows.where("not in_train"), train).select("text", "label", svm.margin(F.col("counts"), weights).alias("score"))
+    scored.withColumn("prediction", svm.predict(F.col("score"))).write.parquet(f"{out}/predictions")
+    found = spark.read.parquet(f"{out}/predictions")
+    spark.createDataFrame([(svm.auroc(found),)], "auroc double").write.parquet(f"{out}/auroc")
+    return found
+
+
+def cross_validate(rows: DataFrame, folds: int = 5) -> DataFrame:
+    """``fold, n_train, n_test, auroc``: each fold scored by a model trained on all others.
+
+    ``rows`` has ``counts`` and ``label``.  The fold is drawn by a hash of both, so equal
+    examples share one and none is tested on a copy of itself.
+    """
+    drawn = F.pmod(F.xxhash64(F.lit(svm.SAMPLE_SEED), "label", "counts"), F.lit(folds)).cast("int")
+    known = rows.where(F.col("label").isin(0.0, 1.0)).select("counts", "label", drawn.alias("fold")).persist()
+    try:
+        sizes = {r.fold: r["count"] for r in known.groupBy("fold").count().collect()}
+        report = []
+        for fold in range(folds):
+            n_test = sizes.get(fold, 0)
+            n_train = sum(sizes.values()) - n_test
+            auc = None
+            if n_train and n_test:
+                weights = svm.fit_weights(known.where(F.col("fold") != fold))
+                auc = svm.auroc(known.where(F.col("fold") == fold).select(svm.margin(F.col("counts"), weights).alias("score"), "label"))
+            report.append((fold, n_train, n_test, auc))
+    finally:
+        known.unpersist()
+    return rows.sparkSession.createDataFrame(report, "fold int, n_train bigint, n_test bigint, auroc double")
+
+
+def sentiment_cross_validation(spark: SparkSession, base: str) -> DataFrame:
+    """The sentiment model judged on every labelled sentence instead of one split."""
+    return cross_validate(featurized(spark, base))
+
+
 # ---- scoring other texts with the trained weights ---------------------------
 
 

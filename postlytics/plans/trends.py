@@ -214,6 +214,25 @@ def window_stats(spark: SparkSession, base: str) -> DataFrame:
     return backfill_window_stats(posts, path, first - timedelta(seconds=WINDOW_LENGTH_S), last + timedelta(seconds=1))
 
 
+def correct_report(report: DataFrame, path: str) -> DataFrame:
+    """Replace the windows of the published table at ``path`` that count too few posts.
+
+    ``report`` has the full figures.  Only windows with another post count are replaced or
+    added, so a repeated run changes nothing.  Returns these windows, with the count published
+    before as ``n_streamed``.
+    """
+    spark = report.sparkSession
+    published = spark.read.schema(REPORT_SCHEMA).parquet(path)
+    before = published.select("window_start", F.col("n_posts").alias("n_streamed"))
+    both = report.join(before, "window_start", "left").withColumn("n_streamed", F.coalesce("n_streamed", F.lit(0).cast("bigint")))
+    checkpoint_root(spark)
+    changed = both.where("n_streamed <> n_posts").checkpoint()
+    kept = published.join(changed, "window_start", "left_anti")
+    # One row for each slide: small, and checkpointed before the files it comes from are replaced.
+    kept.unionByName(changed.drop("n_streamed")).checkpoint().coalesce(1).write.mode("overwrite").parquet(path)
+    return changed.select("window_start", "window_end", "n_streamed", "n_posts", "avg_chars", "avg_words")
+
+
 def window_hashtag_counts(spark: SparkSession, base: str) -> DataFrame:
     counts = sliding(_tag_rows(spark, base), {"occ": F.col("n")}, keys=("tag",))
     return counts.select(
