@@ -71,7 +71,7 @@ def kmeans_assign(spark: SparkSession, base: str) -> DataFrame:
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Write the message report sorted by cluster, text, line id; read it back in order."""
     order = ["cluster", "text", "line_id"]
-    report.orderBy(*order).write.mode("overwrite").parquet(path)
+    report.orderBy(*order).write.parquet(path)
     return report.sparkSession.read.parquet(path).orderBy(*order)
 
 

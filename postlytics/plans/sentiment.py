@@ -76,7 +76,7 @@ def weights_frame(spark: SparkSession, weights: list[float]) -> DataFrame:
 
 
 def save_weights(spark: SparkSession, weights: list[float], path: str) -> None:
-    weights_frame(spark, weights).coalesce(1).write.mode("overwrite").parquet(path)
+    weights_frame(spark, weights).coalesce(1).write.parquet(path)
 
 
 def load_weights(spark: SparkSession, path: str) -> list[float]:

@@ -181,18 +181,36 @@ def window_report(measures: DataFrame) -> DataFrame:
 REPORT_SCHEMA = "window_start timestamp, window_end timestamp, n_posts bigint, avg_chars bigint, avg_words bigint"
 
 
-def replace_range(report: DataFrame, path: str, start: datetime, end: datetime) -> None:
-    """Make ``report`` all that the table at ``path`` holds of ``[start, end)`` by ``window_start``.
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The report table at ``path`` as it stands: the latest revision of every window."""
+    rows = spark.read.schema(f"{REPORT_SCHEMA}, revision bigint").parquet(path)
+    figures = F.struct("window_end", "n_posts", "avg_chars", "avg_words")
+    latest = rows.groupBy("window_start").agg(F.max_by(figures, F.col("revision")).alias("latest"))
+    return latest.select("window_start", "latest.*").where("n_posts is not null")
+
 
-    Rows outside the range stay as they are.  The table has one row for each
-    slide, so it is small and written anew; what stays of it is checkpointed first.
+def revise_report(rows: DataFrame, path: str) -> None:
+    """Append ``rows`` to the report table as its next revision; a null ``n_posts`` withdraws a window.
+
+    Nothing written before is touched, so readers always find a whole table and a run that
+    breaks off loses nothing.  One writer at a time.
     """
+    spark, schema = rows.sparkSession, f"{REPORT_SCHEMA}, revision bigint"
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)  # so that there is a table
+    last = spark.read.schema(schema).parquet(path).agg(F.max("revision")).first()[0] or 0
+    rows.withColumn("revision", F.lit(last + 1).cast("bigint")).coalesce(1).write.mode("append").parquet(path)
+
+
+def replace_range(report: DataFrame, path: str, start: datetime, end: datetime) -> None:
+    """Make ``report`` all that the table at ``path`` holds of ``[start, end)`` by ``window_start``."""
     spark = report.sparkSession
-    report.limit(0).write.mode("append").parquet(path)  # so that there is a table
+    spark.createDataFrame([], f"{REPORT_SCHEMA}, revision bigint").write.mode("append").parquet(path)
+    inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
     checkpoint_root(spark)
-    outside = (F.col("window_start") < F.lit(start)) | (F.col("window_start") >= F.lit(end))
-    kept = spark.read.schema(REPORT_SCHEMA).parquet(path).where(outside)
-    kept.unionByName(report).checkpoint().coalesce(1).write.mode("overwrite").parquet(path)
+    new = report.checkpoint()  # computed once, used twice
+    gone = read_report(spark, path).where(inside).join(new, "window_start", "left_anti")
+    nothing = [F.lit(None).cast("bigint").alias(c) for c in ("n_posts", "avg_chars", "avg_words")]
+    revise_report(new.unionByName(gone.select("window_start", "window_end", *nothing)), path)
 
 
 def backfill_window_stats(posts: DataFrame, path: str, start: datetime, end: datetime) -> DataFrame:
@@ -201,7 +219,7 @@ def backfill_window_stats(posts: DataFrame, path: str, start: datetime, end: dat
     near = posts.where(F.col("ts").isNull() | ((F.col("ts") >= F.lit(start)) & (F.col("ts") < last)))
     inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
     replace_range(window_report(text_ops.post_measures(near, ("n_chars", "n_words"))).where(inside), path, start, end)
-    return posts.sparkSession.read.schema(REPORT_SCHEMA).parquet(path).where(inside)
+    return read_report(posts.sparkSession, path).where(inside)
 
 
 def window_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -215,21 +233,18 @@ def window_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def correct_report(report: DataFrame, path: str) -> DataFrame:
-    """Replace the windows of the published table at ``path`` that count too few posts.
+    """Replace the windows of the report table at ``path`` that count too few posts.
 
     ``report`` has the full figures.  Only windows with another post count are replaced or
     added, so a repeated run changes nothing.  Returns these windows, with the count published
     before as ``n_streamed``.
     """
     spark = report.sparkSession
-    published = spark.read.schema(REPORT_SCHEMA).parquet(path)
-    before = published.select("window_start", F.col("n_posts").alias("n_streamed"))
+    before = read_report(spark, path).select("window_start", F.col("n_posts").alias("n_streamed"))
     both = report.join(before, "window_start", "left").withColumn("n_streamed", F.coalesce("n_streamed", F.lit(0).cast("bigint")))
     checkpoint_root(spark)
-    changed = both.where("n_streamed <> n_posts").checkpoint()
-    kept = published.join(changed, "window_start", "left_anti")
-    # One row for each slide: small, and checkpointed before the files it comes from are replaced.
-    kept.unionByName(changed.drop("n_streamed")).checkpoint().coalesce(1).write.mode("overwrite").parquet(path)
+    changed = both.where("n_streamed <> n_posts").checkpoint()  # compared before the table changes
+    revise_report(changed.drop("n_streamed"), path)
     return changed.select("window_start", "window_end", "n_streamed", "n_posts", "avg_chars", "avg_words")
 
 
