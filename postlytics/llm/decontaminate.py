@@ -121,8 +121,10 @@ def find_leaks(text: bytes, index: Index, present: np.ndarray) -> list[tuple[int
     best: dict[int, int] = {}
     for s, b in zip(*(x[shared >= index.least[segment]].tolist() for x in (segment, band)), strict=True):
         budget = int(index.budgets[s])
-        start = max(b * (budget + 1) - SEGMENT - budget, 0)
-        edits = align(index.segments[s], text[start : start + len(index.segments[s]) + 4 * budget + 2], budget + 1)
+        start = b * (budget + 1) - SEGMENT - budget
+        end = start + len(index.segments[s]) + 4 * budget + 2
+        # Zero bytes, which no plain text has, stand for what lies before the text: an item may have lost its first letters.
+        edits = align(index.segments[s], b"\0" * -start + text[max(start, 0) : max(end, 0)], budget + 1)
         if edits <= budget:
             best[index.items[s]] = min(edits, best.get(index.items[s], edits))
     return sorted(best.items())

@@ -72,6 +72,15 @@ def test_leaks_survive_small_edits(spark, odd_docs):
     assert decontaminate.mark_leaks(odd_docs, bench.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_leaks_at_the_text_start_may_lack_their_first_word():
+    item = "What is the largest number of pieces into which four straight cuts divide a round cake of even height?"
+    index = decontaminate.build_index([(1, item)])
+    present = np.ones(1 << decontaminate.FILTER_BITS, bool)
+    text = item.removeprefix("What ").replace("straight", "straght")
+    for after in ("", " And some more text follows." * 9):
+        assert decontaminate.find_leaks((text + after).encode(), index, present) == [(1, 6)]
+
+
 def test_alignment_counts_edits():
     assert decontaminate.align(b"abcdefgh", b"xxabcdefghxx", 2) == 0
     assert decontaminate.align(b"abcdefgh", b"xxabXdefghxx", 2) == 1
