@@ -216,9 +216,10 @@ def replace_range(report: DataFrame, path: str, start: datetime, end: datetime)
 def backfill_window_stats(posts: DataFrame, path: str, start: datetime, end: datetime) -> DataFrame:
     """Compute the windowed report for windows starting in ``[start, end)``, replace that range of the table and return it."""
     last = F.lit(end) + F.make_dt_interval(secs=F.lit(WINDOW_LENGTH_S))
-    near = posts.where(F.col("ts").isNull() | ((F.col("ts") >= F.lit(start)) & (F.col("ts") < last)))
+    measures = text_ops.post_measures(posts, ("n_chars", "n_words"))  # of all posts, as the first copy may lie outside the range
+    near = measures.where((F.col("ts") >= F.lit(start)) & (F.col("ts") < last))
     inside = (F.col("window_start") >= F.lit(start)) & (F.col("window_start") < F.lit(end))
-    replace_range(window_report(text_ops.post_measures(near, ("n_chars", "n_words"))).where(inside), path, start, end)
+    replace_range(window_report(near).where(inside), path, start, end)
     return read_report(posts.sparkSession, path).where(inside)
 
 

@@ -38,6 +38,13 @@ def test_backfill_replaces_its_range_only(spark, table):
     assert sorted(_stored(spark, table).values()) == [1] * 10
 
 
+def test_backfill_counts_a_post_where_its_first_copy_stands(spark, table):
+    first, later = _posts(spark, [8]), _posts(spark, [13])  # one post id
+    found = trends.backfill_window_stats(first.union(later), table, DAY + timedelta(hours=12), DAY + timedelta(days=1))
+    assert found.count() == 0
+    assert trends.backfill_window_stats(first.union(later), table, DAY, DAY + timedelta(days=1)).count() == 10
+
+
 def test_correction_touches_only_windows_with_missing_posts(spark, table):
     measures = trends.text_ops.post_measures
     published = trends.window_report(measures(_posts(spark, [8, 9]), ("n_chars", "n_words")))
