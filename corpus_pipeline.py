@@ -15,7 +15,7 @@ from postlytics.llm.common import read_table
 from postlytics.llm.decontaminate import mark_leaks
 from postlytics.llm.language import identify_language, learn_profiles
 from postlytics.llm.pieces import default_model, encode_and_decode
-from postlytics.llm.simhash import near_duplicates
+from postlytics.llm.simhash import keep_one_of_each
 from postlytics.llm.substrings import remove_repeats
 from postlytics.session import run_folder
 
@@ -29,10 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component, and all rows without an id."""
-    groups = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    others = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(COLUMNS)
+    """Keep one document of each near-duplicate component, that with the smallest id."""
+    return keep_one_of_each(docs).select(COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -25,7 +25,7 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.llm.common import cut, map_texts, read_table
@@ -115,15 +115,37 @@ def near_links(points: DataFrame, radius: int = 3) -> DataFrame:
     return pairs.select("key", "part", "prints", "ids", "other_prints", "other_ids").mapInPandas(compare, "a long, b long")
 
 
+def _components(prints: DataFrame, id: Column, radius: int) -> DataFrame:
+    """``fingerprint`` and ``component_id`` (smallest id in the component).  ``id``: aggregate that names a fingerprint."""
+    points = cut(prints.groupBy("fingerprint").agg(id.alias("id")))
+    roots = connected_components(near_links(points, radius))
+    return points.join(roots, points.id == roots.node, "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id`` (smallest id in the component) for every row."""
     prints = cut(add_fingerprint(docs.select("doc_id", "text"), shingle))
-    points = cut(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id")))
-    roots = connected_components(near_links(points, radius))
-    members = points.join(roots, points.id == roots.node, "left").select("fingerprint", F.coalesce("root", "id").alias("component_id"))
+    members = _components(prints.where("doc_id is not null"), F.min("doc_id"), radius)
     return prints.join(members, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
+def keep_one_of_each(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """One row of each near-duplicate component: that with the smallest id, or any if none has an id.
+
+    Rows are told apart by id and text together, so ids may repeat or be null.
+    """
+    key = F.md5(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))))
+    keyed = docs.withColumn("_row_key", key)
+    prints = cut(add_fingerprint(keyed.select("doc_id", "_row_key", "text"), shingle))
+    members = _components(prints, F.min("fingerprint"), radius)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row_key")
+    least = prints.groupBy("fingerprint").agg(F.min(order).alias("least"))  # copies are one row before the join
+    kept = least.join(members, "fingerprint").groupBy("component_id").agg(F.min("least").alias("least")).select("least._row_key")
+    # Rows equal in id and text share a key.  They lie together after the join, so numbering them moves nothing.
+    number = F.row_number().over(Window.partitionBy("_row_key").orderBy("_row_key"))
+    return keyed.join(kept, "_row_key", "left_semi").withColumn("_number", number).where("_number = 1").drop("_row_key", "_number")
+
+
 def document_components(spark: SparkSession, base: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     found = near_duplicates(read_table(spark, base, "documents"))

@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from postlytics.llm import shards, simhash, substrings, topk
 from postlytics.llm.components import connected_components
 
@@ -48,6 +49,16 @@ def test_near_duplicates(frame, documents):
     assert simhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_one_row_of_each_component_stays(spark, frame):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, c), (None, d), (None, d)]  # ids repeat or lack
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_near_copies(spark, docs.selectExpr("*", "'' lang", "'' source", "0L n_chars"), "").select("doc_id", "text").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d)]
+    least = {r.component_id for r in simhash.near_duplicates(frame.where("doc_id is not null")).collect()}
+    assert sorted(r.doc_id for r in simhash.keep_one_of_each(frame.where("doc_id is not null")).collect()) == sorted(least)
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
