@@ -8,26 +8,29 @@ regions that reach the bound are verified by an alignment within the band.
 
 Case, punctuation and white space don't matter.  Items shorter than two
 q-grams say too little and are left out, as are null items; null and empty
-texts hold no leak.  The benchmark is taken in blocks of bounded size, so it
-may be large; each block is compared with every text.
+texts hold no leak.  The benchmark is taken in blocks of bounded size, one
+after the other, so it may be large; each block is compared with every text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm.common import map_texts, read_table
+from postlytics.llm.common import cut, map_texts, read_table
+from postlytics.session import run_folder
 
 Q = 8  # bytes, so that a q-gram is one 64-bit integer
 SEGMENT = 160
 BUDGET = 0.08  # edits for each byte of a segment
 BLOCK_BYTES = 4_000_000
 FILTER_BITS = 22
+LEAKS = "array<struct<item_id:bigint,edits:int>>"
 
 #: Bytes as they are compared: letters in lower case, digits and all beyond ASCII as they are, the rest as spaces.
 PLAIN = bytes(ord(chr(b).lower()) if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
@@ -130,38 +133,57 @@ def find_leaks(text: bytes, index: Index, present: np.ndarray) -> list[tuple[int
     return sorted(best.items())
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    block, size = [], 0
-    for item in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
-        block.append((item.item_id, item.text))
-        size += len(item.text)
-        if size >= BLOCK_BYTES:
-            yield block
-            block, size = [], 0
-    if block:
-        yield block
+def _blocks(benchmark: DataFrame) -> list[DataFrame]:
+    """The items dealt by hash into blocks of about ``BLOCK_BYTES``."""
+    items = benchmark.where("text is not null").select("item_id", "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    count = max(-(-size // BLOCK_BYTES), 1)
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == i) for i in range(count)]
 
 
-def mark_leaks(docs: DataFrame, benchmark: DataFrame, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``leaks``: the benchmark items (``item_id``, ``edits``) that each text holds."""
-    context = docs.sparkSession.sparkContext
-    marked = docs.withColumn("leaks", F.array().cast("array<struct<item_id:bigint,edits:int>>"))
-    for block in _blocks(benchmark):
-        index = context.broadcast(build_index(block))  # some 100 bytes for each byte of the block
+def _index(block: DataFrame) -> Broadcast[Index]:
+    """Some 100 bytes for each byte of the block."""
+    return block.sparkSession.sparkContext.broadcast(build_index([(r.item_id, r.text) for r in block.collect()]))
+
+
+def _search(docs: DataFrame, index: Broadcast[Index], keep_text: bool) -> DataFrame:
+    """``docs`` with ``leaks`` from one block."""
+
+    def prepare() -> Callable[[list[bytes]], list[tuple]]:
+        present = np.zeros(1 << FILTER_BITS, bool)
+        present[_slots(index.value.grams)] = True
 
-        def prepare(index=index) -> Callable[[list[bytes]], list[tuple]]:
-            present = np.zeros(1 << FILTER_BITS, bool)
-            present[_slots(index.value.grams)] = True
+        def leaks(texts: list[bytes]) -> list[tuple]:
+            if not len(index.value.grams):
+                return [([],) for _ in texts]
+            return [([{"item_id": i, "edits": e} for i, e in find_leaks(x, index.value, present)],) for x in texts]
 
-            def leaks(texts: list[bytes]) -> list[tuple]:
-                if not len(index.value.grams):
-                    return [([],) for _ in texts]
-                return [([{"item_id": i, "edits": e} for i, e in find_leaks(x, index.value, present)],) for x in texts]
+        return leaks
 
-            return leaks
+    return map_texts(docs, prepare, f"leaks {LEAKS}", keep_text)
 
-        marked = map_texts(marked, prepare, "more array<struct<item_id:bigint,edits:int>>")
-        marked = marked.withColumn("leaks", F.concat("leaks", "more")).drop("more")
+
+def mark_leaks(docs: DataFrame, benchmark: DataFrame, keep_text: bool = True) -> DataFrame:
+    """``docs`` with ``leaks``: the benchmark items (``item_id``, ``edits``) that each text holds.
+
+    With several blocks, the leaks of each are written before the next is
+    indexed, so only one index is in memory.  They are kept by the text's
+    digest, as equal texts hold the same items whatever their ids.
+    """
+    blocks = _blocks(benchmark)
+    if len(blocks) == 1:
+        return _search(docs, _index(blocks[0]), keep_text)
+    folder, digest = run_folder(docs.sparkSession, "leaks"), F.sha2("text", 256).alias("_digest")
+    for block in blocks:
+        index = _index(block)
+        found = _search(docs.select("text", digest), index, keep_text=False)
+        found.select("_digest", F.inline("leaks")).write.mode("append").parquet(folder)
+        index.destroy()
+    written = docs.sparkSession.read.schema("_digest string, item_id bigint, edits int").parquet(folder)
+    least = written.groupBy("_digest", "item_id").agg(F.min("edits").alias("edits"))
+    leaks = cut(least.groupBy("_digest").agg(F.array_sort(F.collect_list(F.struct("item_id", "edits"))).alias("leaks")))
+    marked = docs.drop("leaks").select("*", digest).join(leaks, "_digest", "left").drop("_digest")
+    marked = marked.withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS)))
     return marked if keep_text else marked.drop("text")
 
 

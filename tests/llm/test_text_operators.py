@@ -81,6 +81,24 @@ def test_leaks_at_the_text_start_may_lack_their_first_word():
         assert decontaminate.find_leaks((text + after).encode(), index, present) == [(1, 6)]
 
 
+def test_blocks_are_searched_one_after_the_other(spark, odd_docs, monkeypatch):
+    items = [(i, " ".join(f"{w}{i}" for w in ("seven", "wild", "geese", "crossed", "the", "frozen", "lake"))) for i in range(12)]
+    texts = [(100, f"{items[3][1]} and {items[8][1]}"), (100, items[5][1]), (101, items[5][1]), (None, items[0][1])]
+    docs = odd_docs.select("doc_id", "text", "leaks").union(spark.createDataFrame([(*t, 0.5) for t in texts], "doc_id long, text string, leaks double"))
+    bench = spark.createDataFrame(items, "item_id long, text string")
+
+    def rows():
+        return sorted((str(r.doc_id), r.text or "", [tuple(x) for x in r.leaks]) for r in decontaminate.mark_leaks(docs, bench).collect())
+
+    whole, alive, most = rows(), [], []
+    build, destroy = decontaminate._index, decontaminate.Broadcast.destroy
+    monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 150)
+    monkeypatch.setattr(decontaminate, "_index", lambda block: (alive.append(1), most.append(len(alive)), build(block))[-1])
+    monkeypatch.setattr(decontaminate.Broadcast, "destroy", lambda self, *a: (alive.pop(), destroy(self, *a))[-1])
+    assert rows() == whole and sum(map(bool, (r[2] for r in whole))) == 4
+    assert len(most) > 2 and max(most) == 1 and not alive
+
+
 def test_alignment_counts_edits():
     assert decontaminate.align(b"abcdefgh", b"xxabcdefghxx", 2) == 0
     assert decontaminate.align(b"abcdefgh", b"xxabXdefghxx", 2) == 1
