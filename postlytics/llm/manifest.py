@@ -7,9 +7,10 @@ likewise up to the root.  Each built node is a row with its run of digests and a
 link to its parent.
 
 To check documents, a recursive query climbs from every leaf to the root.  At each
-node it appends the leaf's siblings to the proof and folds them with the digest
+node it appends the siblings to the leaf's proof and folds them with the digest
 that the document has now.  The result equals the root only if the
-document is unchanged.
+document is unchanged.  The leaves of one run climb as one row, because all their
+siblings beyond the run are the same.
 
 Fields that are null count as such, apart from empty ones.  Documents without a
 language come first, as a language of their own, and those without an id first
@@ -33,19 +34,20 @@ from postlytics.session import run_folder
 
 ARITY = 8
 FIELDS = ["doc_id", "source", "lang", "n_chars", "text"]
-TOP_NODES = 65_536  # the uppermost nodes, some 300 bytes each, are broadcast
+TOP_NODES = 4096  # the uppermost nodes, some 300 bytes each, are broadcast
 LANGUAGES = -1  # number of the tree whose leaves are the languages
-RESERVED = ["place", "tree", "height", "above", "above_slot", "up", "slot", "subroot", "folded", "proof"]
+RESERVED = ["place", "tree", "height", "above", "above_slot", "up", "slot", "subroot"]
 UP = "struct<tree:int,level:int,place:long>"
 
 
 class Manifest(NamedTuple):
-    """``leaves``: the documents with ``leaf``, ``up`` (parent), ``slot`` (in the parent's run) and ``subroot``.
+    """``runs``: up to eight ``leaves`` in a row, their language's ``subroot``, and whether they are ``hashed`` as a run.
 
-    ``nodes``: ``node``, ``run`` (the children's digests in a row), ``up`` and ``slot``.
+    ``nodes``: ``node`` and ``run`` (the children's digests in a row).  Both have ``up``, the
+    link to the parent, and ``slot``, the place in the parent's run.
     """
 
-    leaves: DataFrame
+    runs: DataFrame
     nodes: DataFrame
     root: str | None
 
@@ -119,22 +121,26 @@ def build_manifest(documents: DataFrame) -> Manifest:
     tops = written(build_tree(rows.select("tree", "place", "height", F.col("leaf").alias("digest"), "above", "above_slot"), f"{nodes}/documents", most), "subroots")
     over = tops.select(F.lit(LANGUAGES).alias("tree"), F.col("tree").cast("long").alias("place"), height.alias("height"), "digest", F.lit(None).cast(UP).alias("above"), F.lit(None).cast("int").alias("above_slot"))
     root = build_tree(over, f"{nodes}/languages", spark.range(1).select(height).first()[0]).first()
-    up = _up(F.col("tree"), 0, F.col("place"), F.col("height"), F.col("above")).alias("up")
-    slot = _slot(0, F.col("place"), F.col("height"), F.col("above_slot")).alias("slot")
     subroots = tops.select(F.col("tree").alias("_tree"), F.col("digest").alias("subroot"))
-    leaves = rows.join(subroots, F.col("tree") == F.col("_tree")).select(*(f"`{c}`" for c in documents.columns), up, slot, "subroot")
-    return Manifest(leaves, spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(nodes), root and root.digest.hex())
+    leaves = F.transform(F.array_sort(F.collect_list(F.struct("place", F.struct(*(f"`{c}`" for c in documents.columns)).alias("leaf")))), lambda x: x["leaf"])
+    runs = rows.groupBy("tree", F.floor(F.col("place") / ARITY).alias("place")).agg(leaves.alias("leaves"), *(F.first(c).alias(c) for c in ("height", "above", "above_slot")))
+    up = _up(F.col("tree"), 1, F.col("place"), F.col("height"), F.col("above")).alias("up")
+    slot = _slot(1, F.col("place"), F.col("height"), F.col("above_slot")).alias("slot")
+    # A language's only document is its subroot, and no run.
+    runs = runs.join(subroots, F.col("tree") == F.col("_tree")).select("leaves", "subroot", (F.col("height") > 0).alias("hashed"), up, slot)
+    return Manifest(runs, spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(nodes), root and root.digest.hex())
 
 
 CLIMB = """
 WITH RECURSIVE climb AS (
-  SELECT * FROM {leaves}
+  SELECT * FROM {runs}
   UNION ALL
   SELECT
-    {kept},
+    child.leaves,
+    child.subroot,
     parent.up,
     parent.slot,
-    unhex(sha2(cast(lower(hex(concat(left(parent.run, 32 * child.slot), child.folded, substring(parent.run, 32 * child.slot + 33)))) AS binary), 256)),
+    transform(child.folded, own -> unhex(sha2(cast(lower(hex(concat(left(parent.run, 32 * child.slot), own, substring(parent.run, 32 * child.slot + 33)))) AS binary), 256))),
     concat(child.proof, left(parent.run, 32 * child.slot), substring(parent.run, 32 * child.slot + 33))
   FROM climb child JOIN {nodes} parent ON child.up = parent.node
 )
@@ -143,22 +149,31 @@ SELECT * FROM climb WHERE {arrived} LIMIT ALL
 
 
 def climb(manifest: Manifest, now: str, top_nodes: int = TOP_NODES) -> DataFrame:
-    """The leaves with ``folded``, the root that results from their digests in column ``now``, and ``proof``, all siblings in a row.
+    """The leaves with ``subroot``, ``folded``, the root that results from their digests in column ``now``, and ``proof``, all siblings in a row.
 
     The lower nodes are joined by shuffles, as each has few leaves below it.  The uppermost, which
     all leaves pass, are few and broadcast.
     """
-    spark, leaves = manifest.leaves.sparkSession, manifest.leaves
-    kept = [c for c in leaves.columns if c not in ("up", "slot")]
-    rows = leaves.select(*(f"`{c}`" for c in kept), "up", "slot", F.col(now).alias("folded"), F.lit(b"").alias("proof"))
-    sizes = {r.level: r.n for r in manifest.nodes.where(F.col("node.tree") != LANGUAGES).groupBy("node.level").agg(F.count("*").alias("n")).collect()}
-    first = min((level for level in range(1, len(sizes) + 2) if sum(n for k, n in sizes.items() if k >= level) <= top_nodes))
+    spark, documents = manifest.runs.sparkSession, manifest.nodes.where(F.col("node.tree") != LANGUAGES)
+    sizes = {r.level: r.n for r in documents.groupBy("node.level").agg(F.count("*").alias("n")).collect()}
+    first = min(level for level in range(1, len(sizes) + 2) if sum(n for k, n in sizes.items() if k >= level) <= top_nodes)
     upper = (F.col("node.level") >= first) | (F.col("node.tree") == LANGUAGES)
-    parts = [(manifest.nodes.where(~upper), f"up IS NULL OR up.level >= {first} OR up.tree = {LANGUAGES}")] if first > 1 else []
-    for nodes, arrived in [*parts, (F.broadcast(manifest.nodes.where(upper)), "up IS NULL")]:
-        query = CLIMB.format(leaves="{leaves}", nodes="{nodes}", arrived=arrived, kept=", ".join(f"child.`{c}`" for c in kept))
-        rows = spark.sql(query, leaves=rows, nodes=nodes)
-    return rows.drop("up", "slot")
+
+    def others(place: Column) -> Column:
+        return F.filter("leaves", lambda _, k: k != place)
+
+    def joined(leaves: Column) -> Column:
+        return F.unhex(F.array_join(F.transform(leaves, lambda x: F.hex(x["leaf"])), ""))
+
+    own = F.transform("leaves", lambda _, place: F.unhex(F.array_join(F.transform("leaves", lambda x, k: F.hex(F.when(k == place, x[now]).otherwise(x["leaf"]))), "")))
+    folded = F.when(F.col("hashed"), F.transform(own, digest)).otherwise(F.transform("leaves", lambda x: x[now]))
+    rows = manifest.runs.select("leaves", "subroot", "up", "slot", folded.alias("folded"), F.lit(b"").alias("proof"))
+    lower = [(manifest.nodes.where(~upper), f"up IS NULL OR up.level >= {first} OR up.tree = {LANGUAGES}")] if first > 1 else []
+    for nodes, arrived in [*lower, (F.broadcast(manifest.nodes.where(upper)), "up IS NULL")]:
+        rows = spark.sql(CLIMB.format(runs="{runs}", nodes="{nodes}", arrived=arrived), runs=rows, nodes=nodes)
+    siblings = F.transform("leaves", lambda _, place: joined(others(place))).alias("siblings")
+    apart = rows.select("leaves", siblings, "folded", "subroot", "proof").select(F.inline(F.arrays_zip("leaves", "siblings", "folded")), "subroot", "proof")
+    return apart.select("leaves.*", "subroot", "folded", F.concat("siblings", "proof").alias("proof"))
 
 
 def document_proofs(spark: SparkSession, base: str) -> DataFrame:
