@@ -10,20 +10,23 @@ from postlytics.sources.posts import unique_posts
 
 
 def post_measures(
-    posts: DataFrame, measures: tuple[str, ...] = ("n_chars", "n_words", "tags"), extra: dict[str, Column] | None = None
+    posts: DataFrame,
+    measures: tuple[str, ...] = ("n_chars", "n_words", "tags"),
+    extra: dict[str, Column] | None = None,
+    more: tuple[str, ...] = (),
 ) -> DataFrame:
     """``post_id, ts``, the named ``measures`` and ``extra``, once per post with non-null text.
 
     Measures are computed before the copy-removing shuffle, which moves just
     what the caller names: two integers and a short tag array per post at most,
-    never the text.
+    never the text.  ``more`` names what ``extra`` uses beside ``ts`` and ``text``.
     """
     text = F.col("text")
     toks = tokens(text)
     known = {"n_chars": utf16_len(text), "n_words": F.size(toks), "tags": hashtag_tags(toks)}
     columns = {name: known[name] for name in measures} | (extra or {})
     measured = unique_posts(
-        posts, F.col("ts"), text.isNotNull().alias("has_text"), *[c.alias(name) for name, c in columns.items()]
+        posts, F.col("ts"), text.isNotNull().alias("has_text"), *[c.alias(name) for name, c in columns.items()], more=more
     )
     return measured.where("has_text").drop("has_text")
 
@@ -70,14 +73,15 @@ def token_frequencies(posts: DataFrame) -> DataFrame:
 
 
 def tag_occurrences(measures: DataFrame, *keys: str) -> DataFrame:
-    """Per post and distinct tag: ``keys..., post_id, tag, n`` (repeats in the post counted)."""
-    per_tag = F.transform(
-        F.array_distinct("tags"),
-        lambda t: F.struct(t.alias("tag"), F.size(F.filter("tags", lambda x: x == t)).alias("n")),
-    )
-    return measures.select(*keys, "post_id", F.explode(per_tag).alias("o")).select(
-        *keys, "post_id", "o.tag", "o.n"
-    )
+    """Per post and distinct tag: ``keys..., post_id, tag, n`` (repeats in the post counted).
+
+    Equal tags lie together once sorted, so a post costs little more than the number of its tags.
+    """
+    in_order = measures.select(*keys, "post_id", F.array_sort("tags").alias("tags"))
+    places = F.transform("tags", lambda t, i: F.when((i > 0) & (F.get("tags", i - 1) == t), -1).otherwise(i))
+    starts = in_order.withColumn("starts", F.filter(places, lambda i: i >= 0))
+    run = F.transform("starts", lambda a, k: F.struct(F.get("tags", a).alias("tag"), (F.coalesce(F.get("starts", k + 1), F.size("tags")) - a).alias("n")))
+    return starts.select(*keys, "post_id", F.inline(run))
 
 
 def hashtag_totals(posts: DataFrame) -> DataFrame:

@@ -23,5 +23,5 @@ windows AS (
   FROM tagged, range(10) r(i) WHERE ts IS NOT NULL
 ), c AS (SELECT window_start, tag, count(*) AS n FROM wt GROUP BY ALL),
 best AS (SELECT tag, arg_max(window_start, n * 1e12 - epoch(window_start)) AS window_start, max(n) AS n FROM c GROUP BY tag),
-tot AS (SELECT tag, count(*) AS n_total FROM tagged WHERE ts IS NOT NULL GROUP BY tag)
-SELECT best.tag, best.window_start, best.n, tot.n_total FROM best JOIN tot USING (tag)
+tot AS (SELECT tag, count(*) AS n_total FROM tagged GROUP BY tag)
+SELECT tot.tag, best.window_start, coalesce(best.n, 0) AS n, tot.n_total FROM tot LEFT JOIN best USING (tag)

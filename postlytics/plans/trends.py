@@ -271,12 +271,19 @@ def window_top_hashtags(spark: SparkSession, base: str) -> DataFrame:
 def hashtag_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Pairs of different tags used in one post, with the share of posts that hold both among those that hold either.
 
-    A post gives one row for each of its pairs; a tag's number of posts comes from a count of its own.
+    A post gives one row for each of its pairs, made tag by tag, so that a post with thousands of tags
+    needs no list of all its pairs.  A tag's number of posts comes from a count of its own.
     """
-    held = text_ops.post_measures(posts_table(spark, base), ("tags",)).select(F.array_sort(F.array_distinct("tags")).alias("tags"))
+    return tag_pairs(posts_table(spark, base))
+
+
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """``tag_a, tag_b, n_posts, share``, see ``hashtag_pairs``."""
+    held = text_ops.post_measures(posts, ("tags",)).select(F.array_sort(F.array_distinct("tags")).alias("tags"))
     single = held.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count("*").alias("n"))
-    later = F.transform("tags", lambda a, i: F.transform(F.slice("tags", i + 2, F.size("tags")), lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b"))))
-    pairs = held.select(F.inline(F.flatten(later))).groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_posts"))
+    first = held.select(F.posexplode("tags").alias("place", "tag_a"), "tags")
+    later = first.select("tag_a", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))).alias("tag_b"))
+    pairs = later.groupBy("tag_a", "tag_b").agg(F.count("*").alias("n_posts"))
     either = pairs.join(single.toDF("tag_a", "n_a"), "tag_a").join(single.toDF("tag_b", "n_b"), "tag_b")
     return either.select("tag_a", "tag_b", "n_posts", (F.col("n_posts") / (F.col("n_a") + F.col("n_b") - F.col("n_posts"))).alias("share"))
 
@@ -285,17 +292,17 @@ def hashtag_peak_window(spark: SparkSession, base: str) -> DataFrame:
     """Per tag: the window with its highest count (earliest on ties) and its total.
 
     The peak is a ``max`` over ``(n, -start)`` per tag, a hash aggregate with
-    no sort; the total counts the tag's occurrences in posts with a ``ts``,
-    the posts that the windows count.
+    no sort.  The total also counts posts without a ``ts``, which lie in no window; a
+    tag that only they have has no peak.
     """
     counts = window_hashtag_counts(spark, base)
     best = counts.groupBy("tag").agg(
         F.max(F.struct(F.col("n"), (-F.unix_micros("window_start")).alias("neg_start"))).alias("b")
     )
-    totals = _tag_rows(spark, base).groupBy("tag").agg(F.sum("n").cast("bigint").alias("n_total"))
-    return best.join(totals, "tag").select(
+    totals = hashtag_totals(spark, base).select("tag", F.col("n").alias("n_total"))
+    return totals.join(best, "tag", "left").select(
         "tag",
         F.timestamp_micros(-F.col("b.neg_start")).alias("window_start"),
-        F.col("b.n").alias("n"),
+        F.coalesce("b.n", F.lit(0).cast("bigint")).alias("n"),
         "n_total",
     )

@@ -1,9 +1,7 @@
-"""Late-post audit over the stamped feed.
+"""Late-post audit over the first copies of a stream's posts.
 
 A post misses a sliding window when the window ends at or before the
-watermark in force at the post's arrival.  Only the first-arriving copy of a
-post id is judged: later copies arrive later, see a later watermark, and
-would only repeat (or worsen) the first copy's verdict.
+watermark in force at the post's arrival.
 """
 
 from __future__ import annotations
@@ -14,13 +12,9 @@ from pyspark.sql import functions as F
 from postlytics.functions.time import MICROS
 
 
-def late_posts(stamped: DataFrame, length_s: int = 300, slide_s: int = 30) -> DataFrame:
+def late_posts(first_copies: DataFrame, length_s: int = 300, slide_s: int = 30) -> DataFrame:
     """``post_id, ts, arrival_ts, n_missed, lateness_s`` for posts missing at least one window."""
-    live = stamped.where(F.col("post_id").isNotNull())
-    first = live.groupBy("post_id").agg(
-        F.min_by(F.struct("ts", "arrival_ts", "text", "wm_prev"), F.col("arrival_ts")).alias("f")
-    )
-    posts = first.select("post_id", "f.*").where(F.col("ts").isNotNull() & F.col("text").isNotNull())
+    posts = first_copies.where("post_id is not null and ts is not null and text is not null")
     ts_us = F.unix_micros("ts")
     slide = F.lit(slide_s * MICROS)
     first_end = ts_us - F.pmod(ts_us, slide) + slide  # end of the earliest window holding ts

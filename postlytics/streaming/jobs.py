@@ -1,15 +1,17 @@
 """Streaming jobs.
 
-* ``start_stamping``: raw posts -> rows stamped with their delivery watermark.
-* ``start_window_job``: stamped rows -> per-window (or per-batch) results,
+* ``start_stamping``: raw posts, from any streaming source -> rows stamped with
+  their delivery watermark.
+* ``start_first_copies``: stamped rows -> each post once, as its first-arriving copy.
+  All jobs below follow this one.
+* ``start_window_job``: posts -> per-window (or per-batch) results,
   appended once per completed window.  Late (post, window) pairs are dropped
-  by the stamps; each post counts once, as its first-arriving copy, and
-  the aggregate runs in append mode so a window is written only when it is
+  by the stamps, and the aggregate runs in append mode so a window is written only when it is
   complete.  Rows without text still flow into the plan, so that they move the
   event-time watermark: a null-text filter would be pushed below the
   watermark into the scan.  They are excluded inside the aggregates instead.
-* ``start_post_measures`` / ``start_post_scores``: stamped rows -> results per
-  post, first copy only.
+* ``start_rising_tags``: posts -> tags that gained most against the window before.
+* ``start_post_measures`` / ``start_post_scores``: posts -> results per post.
 * ``start_geo_assign``: geo lines -> nearest fixed center, with quarantine.
 * ``start_trigger_preview``: first rows of every arrival second.
 * ``start_ingest``: land the raw feed exactly once (file sink + checkpoint).
@@ -17,11 +19,6 @@
 Jobs write through ``foreachBatch`` to ``<out>/batch_id=<id>`` folders with
 overwrite, so a re-run micro-batch replaces its own output instead of
 duplicating it; ``read_results`` reads all batch folders back as one table.
-
-Copies of a post may arrive at any time, so jobs that count or score posts keep
-one state key per post id for good.  Stamped batches hold each post once; a job
-that has fallen behind and takes several of them in one micro-batch may pick
-any of their copies.
 """
 
 from __future__ import annotations
@@ -35,9 +32,10 @@ from pyspark.sql.streaming import StreamingQuery
 from postlytics.functions import hashtag_tags, tokens, utf16_len
 from postlytics.operators import clustering
 from postlytics.operators import sentiment as svm
-from postlytics.operators.windows import truncated_mean
+from postlytics.operators.windows import top_k, truncated_mean
 from postlytics.sources import geo
 from postlytics.sources.posts import POSTS_SCHEMA
+from postlytics.streaming.copies import batches_of_posts, first_copies_stream, write_first_copies
 from postlytics.streaming.stamp import WATERMARK_DELAY_S, stamp_batch, stamped_stream
 
 GEO_LINES_SCHEMA = "line_id bigint, value string"
@@ -95,23 +93,37 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def start_stamping(
-    spark: SparkSession,
-    source: str,
+    posts: DataFrame,
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
-    max_files_per_trigger: int | None = None,
     delay_s: int = WATERMARK_DELAY_S,
+    order: Column | None = None,
 ) -> StreamingQuery:
-    posts = post_stream(spark, source, max_files_per_trigger)
-    return _start(posts, checkpoint, trigger, lambda b, i: stamp_batch(b, i, out, delay_s))
+    """Stamp any stream of posts with at least ``post_id``, ``ts`` and ``text``.
+
+    Without ``arrival_ts``, the rows of a micro-batch arrive together, when it starts.  ``order``
+    is the sort key of deliveries, if the feed has one of its own.
+    """
+    if "arrival_ts" not in posts.columns:
+        posts = posts.withColumn("arrival_ts", F.current_timestamp())
+    for field in POSTS_SCHEMA.fields:
+        if field.name not in posts.columns:
+            posts = posts.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return _start(posts, checkpoint, trigger, lambda b, i: stamp_batch(b, i, out, delay_s, order))
+
+
+def start_first_copies(spark: SparkSession, root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Write each post of the stamped rows under ``root`` once, beside them."""
+    seen = batches_of_posts(stamped_stream(spark, root))
+    return _start(seen, checkpoint, trigger, lambda b, i: write_first_copies(b, i, root), mode="update")
 
 
 # ---- windowed results -----------------------------------------------------------
 
 
 def window_pairs(
-    stamped: DataFrame,
+    posts: DataFrame,
     length_s: int,
     slide_s: int,
     weights: list[float] | None = None,
@@ -119,13 +131,12 @@ def window_pairs(
 ) -> DataFrame:
     """One row per (post, window) that the post counts in, with its measures.
 
-    Later copies go, and measures (and the sentiment score) are computed, before
-    the window expansion copies the row into each of its windows.
+    Measures (and the sentiment score) are computed before the window expansion
+    copies the row into each of its windows.
     """
     text = F.col("text")
     toks = tokens(text)
     measures: list[Column] = [
-        F.col("post_id"),
         F.col("ts"),
         F.col("wm_prev"),
         utf16_len(text).alias("n_chars"),
@@ -134,8 +145,7 @@ def window_pairs(
     ]
     if weights is not None:
         measures.append(F.when(text.isNotNull(), svm.predict(svm.text_margin(text, weights))).alias("prediction"))
-    # The watermark comes after the copy removal, which would drop late rows otherwise.
-    measured = _first_copies(stamped.select(*measures)).withWatermark("ts", f"{delay_s} seconds")
+    measured = posts.select(*measures).withWatermark("ts", f"{delay_s} seconds")
     if slide_s == length_s:
         window = F.window("ts", f"{length_s} seconds")
     else:
@@ -219,7 +229,7 @@ WINDOW_KINDS = {
 
 def start_window_job(
     spark: SparkSession,
-    stamped_root: str,
+    root: str,
     out: str,
     checkpoint: str,
     kind: str,
@@ -229,8 +239,8 @@ def start_window_job(
     weights: list[float] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start a windowed job of ``kind`` (stats, tags, trending, sentiment) over stamped rows."""
-    pairs = window_pairs(stamped_stream(spark, stamped_root), length_s, slide_s, weights)
+    """Start a windowed job of ``kind`` (stats, tags, trending, sentiment) over the first copies under ``root``."""
+    pairs = window_pairs(first_copies_stream(spark, root), length_s, slide_s, weights)
     if kind == "sentiment":
         agg, finish = sentiment_stream(pairs), finish_sentiment
     else:
@@ -239,17 +249,92 @@ def start_window_job(
     return _start(agg, checkpoint, trigger, batch_writer(out, finish))
 
 
-# ---- per-post results -----------------------------------------------------------
+# ---- tags on the rise -------------------------------------------------------------
+
+TAG_COUNTS = "window_start timestamp, window_end timestamp, tag string, n bigint"
+
+
+def rising_tags(counts: DataFrame, before: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags of each window in ``counts`` that gained most against the window that ends where it starts."""
+    earlier = before.select(F.col("window_end").alias("window_start"), "tag", F.col("n").alias("n_before"))
+    gains = counts.join(earlier, ["window_start", "tag"], "left").withColumn("n_before", F.coalesce("n_before", F.lit(0).cast("long")))
+    gained = gains.withColumn("gain", F.col("n") - F.col("n_before")).where("gain > 0")
+    return top_k(gained, ["window_start"], k, by="gain").select("window_start", "window_end", F.col("rank").cast("int"), "tag", "n", "n_before")
+
 
+def start_rising_tags(spark: SparkSession, root: str, out: str, checkpoint: str, length_s: int = 300, slide_s: int = 30,
+                      k: int = 10, trigger: dict | None = None) -> StreamingQuery:
+    """Rank the tags of every complete window by their gain; results are in ``<out>/rising``.
 
-def _first_copies(posts: DataFrame) -> DataFrame:
-    """Drop copies of posts that an earlier micro-batch held."""
-    return posts.dropDuplicates(["post_id"])
+    The counts that later windows are compared with, those of one window length at most, are
+    carried from micro-batch to micro-batch in a table of their own.
+    """
+    tags = tag_counts_stream(window_pairs(first_copies_stream(spark, root), length_s, slide_s))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        counts = finish_tag_counts("window")(batch).persist()
+        try:
+            known = counts
+            if batch_id:
+                known = counts.unionByName(session.read.schema(TAG_COUNTS).parquet(f"{out}/carried/batch_id={batch_id - 1}"))
+            rising_tags(counts, known, k).write.mode("overwrite").parquet(f"{out}/rising/batch_id={batch_id}")
+            newest = known.agg(F.max("window_start")).first()[0]
+            known.where(F.col("window_end") > F.lit(newest)).write.mode("overwrite").parquet(f"{out}/carried/batch_id={batch_id}")
+        finally:
+            counts.unpersist()
 
+    return _start(tags, checkpoint, trigger, write)
 
-def _stamped_posts(spark: SparkSession, stamped_root: str) -> DataFrame:
-    """Stamped rows other than markers, which have no post id."""
-    return stamped_stream(spark, stamped_root).where(F.col("post_id").isNotNull())
+
+# ---- running scores of tags --------------------------------------------------------
+
+TAG_SCORES = "tag string, as_of timestamp, score double"
+
+
+def add_tag_scores(posts: DataFrame, before: DataFrame, half_life_s: int = 300) -> DataFrame:
+    """``before`` (``tag, as_of, score``) brought up to date with new posts alone.
+
+    A use of a tag weighs 1 at first and loses half its weight every ``half_life_s`` seconds.  Old scores only
+    have to fade to the new ``as_of``, the greatest ``ts`` of all posts counted so far.
+    """
+    counted = posts.where("post_id is not null and text is not null and ts is not null").select("ts", hashtag_tags(tokens(F.col("text"))).alias("tags"))
+    as_of = counted.select(F.max("ts").alias("ts")).unionByName(before.select(F.max("as_of").alias("ts"))).agg(F.max("ts").alias("now"))
+
+    def weight(ts: str) -> Column:
+        return F.pow(F.lit(2.0), (F.unix_micros(ts) - F.unix_micros("now")) / F.lit(half_life_s * 1e6))
+
+    # The time joined to every row is a single one.
+    new = counted.crossJoin(F.broadcast(as_of)).select("now", F.explode("tags").alias("tag"), weight("ts").alias("score"))
+    old = before.crossJoin(F.broadcast(as_of)).select("now", "tag", (F.col("score") * weight("as_of")).alias("score"))
+    return new.unionByName(old).groupBy("tag", F.col("now").alias("as_of")).agg(F.sum("score").alias("score"))
+
+
+def start_tag_scores(spark: SparkSession, root: str, out: str, checkpoint: str, half_life_s: int = 300,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Keep a score for each tag; every micro-batch writes a new table, see ``latest_tag_scores``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        before = session.read.schema(TAG_SCORES).parquet(f"{out}/batch_id={batch_id - 1}") if batch_id else session.createDataFrame([], TAG_SCORES)
+        add_tag_scores(batch, before, half_life_s).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _start(first_copies_stream(spark, root), checkpoint, trigger, write)
+
+
+def latest_tag_scores(spark: SparkSession, out: str) -> DataFrame:
+    """The scores after the last micro-batch."""
+    tables = spark.read.schema(f"{TAG_SCORES}, batch_id long").parquet(out)
+    last = tables.agg(F.max("batch_id")).first()[0]
+    return tables.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+# ---- per-post results -----------------------------------------------------------
+
+
+def _posts(spark: SparkSession, root: str) -> DataFrame:
+    """First copies other than markers, which have no post id."""
+    return first_copies_stream(spark, root).where(F.col("post_id").isNotNull())
 
 
 def post_measure_columns(text: Column) -> list[Column]:
@@ -261,16 +346,15 @@ def post_measure_columns(text: Column) -> list[Column]:
     ]
 
 
-def start_post_measures(spark: SparkSession, stamped_root: str, out: str, checkpoint: str,
+def start_post_measures(spark: SparkSession, root: str, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    posts = _first_copies(_stamped_posts(spark, stamped_root))
-    measures = posts.select("post_id", *post_measure_columns(F.col("text")))
+    measures = _posts(spark, root).select("post_id", *post_measure_columns(F.col("text")))
     return _start(measures, checkpoint, trigger, path=out)
 
 
-def start_post_scores(spark: SparkSession, stamped_root: str, out: str, checkpoint: str,
+def start_post_scores(spark: SparkSession, root: str, out: str, checkpoint: str,
                       weights: list[float], trigger: dict | None = None) -> StreamingQuery:
-    posts = _first_copies(_stamped_posts(spark, stamped_root)).where(F.col("text").isNotNull())
+    posts = _posts(spark, root).where(F.col("text").isNotNull())
     score = svm.text_margin(F.col("text"), weights)
     scored = posts.select("post_id", score.alias("score")).withColumn(
         "prediction", svm.predict(F.col("score"))
@@ -278,19 +362,25 @@ def start_post_scores(spark: SparkSession, stamped_root: str, out: str, checkpoi
     return _start(scored, checkpoint, trigger, path=out)
 
 
-def start_ingest(spark: SparkSession, source: str, out: str, checkpoint: str,
-                 trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Land every delivered row unchanged; the file sink's log makes it exactly once."""
-    return _start(post_stream(spark, source, max_files_per_trigger), checkpoint, trigger, path=out)
+def start_ingest(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Land every delivered row of a stream unchanged; the file sink's log makes it exactly once."""
+    return _start(posts, checkpoint, trigger, path=out)
 
 
 # ---- geo lines ------------------------------------------------------------------
 
 
-def start_geo_assign(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     centers: list[clustering.Center], trigger: dict | None = None) -> StreamingQuery:
-    """Assign streamed geo lines to fixed centers; malformed lines go to a quarantine."""
-    lines = spark.readStream.schema(GEO_LINES_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+def geo_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Geo lines as a stream of parquet files."""
+    reader = spark.readStream.schema(GEO_LINES_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def start_geo_assign(lines: DataFrame, out: str, checkpoint: str, centers: list[clustering.Center],
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Assign any stream of geo lines (``value``, maybe ``line_id``) to fixed centers; malformed lines go to a quarantine."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = geo.parse_geo_lines(batch).persist()
@@ -326,8 +416,7 @@ def preview_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def start_trigger_preview(spark: SparkSession, source: str, out: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
+def start_trigger_preview(posts: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write the preview of every arrival second once, when a later second has begun.
 
     A second may span micro-batches: the first rows of the newest one are
@@ -350,4 +439,4 @@ def start_trigger_preview(spark: SparkSession, source: str, out: str, checkpoint
         finally:
             first.unpersist()
 
-    return _start(post_stream(spark, source), checkpoint, trigger, write)
+    return _start(posts, checkpoint, trigger, write)

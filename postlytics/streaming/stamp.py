@@ -16,7 +16,7 @@ arrival seconds a micro-batch holds.
 
 Of the copies of a post within a micro-batch only the first to arrive is
 written on; the others still count for the watermark.  Copies in later
-micro-batches are dropped by the jobs that follow, which remember post ids.
+micro-batches are dropped by the next stage (``copies``), which remembers post ids.
 
 Downstream, windowed aggregates drop the (post, window) pairs with
 ``window_end <= wm_prev``.  Spark's own watermark is never stricter than
@@ -25,7 +25,7 @@ these stamps, so its state eviction and append-mode output stay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +33,9 @@ from postlytics.sources.posts import POSTS_SCHEMA, earliest_copies
 
 WATERMARK_DELAY_S = 30
 
-STAMPED_SCHEMA = T.StructType(POSTS_SCHEMA.fields + [T.StructField("wm_prev", T.TimestampType())])
+STAMPED_SCHEMA = T.StructType(
+    [*POSTS_SCHEMA.fields, T.StructField("wm_prev", T.TimestampType()), T.StructField("stamp_id", T.LongType())]
+)
 
 
 def _progress_path(out: str, batch_id: int) -> str:
@@ -48,7 +50,7 @@ def read_carry(spark, out: str, batch_id: int):
     return row["max_ts"] if row else None
 
 
-def stamp(batch: DataFrame, carry, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+def stamp(batch: DataFrame, carry, delay_s: int = WATERMARK_DELAY_S, order: Column | None = None) -> DataFrame:
     """The first copy of every post of one micro-batch, with ``wm_prev``.
 
     All rows, later copies included, are grouped by arrival second; the small per-second table gets the
@@ -63,10 +65,10 @@ def stamp(batch: DataFrame, carry, delay_s: int = WATERMARK_DELAY_S) -> DataFram
         prior = F.greatest(prior, F.lit(carry).cast("timestamp"))
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_s))
     marks = per_second.select("arrival_s", (prior - delay).alias("wm_prev"))
-    return earliest_copies(batch).withColumn("arrival_s", second).join(marks, "arrival_s").drop("arrival_s")
+    return earliest_copies(batch, order).withColumn("arrival_s", second).join(F.broadcast(marks), "arrival_s").drop("arrival_s")
 
 
-def stamp_batch(batch: DataFrame, batch_id: int, out: str, delay_s: int = WATERMARK_DELAY_S) -> None:
+def stamp_batch(batch: DataFrame, batch_id: int, out: str, delay_s: int = WATERMARK_DELAY_S, order: Column | None = None) -> None:
     """``foreachBatch`` body: write stamped rows, then the new carry, for ``batch_id``.
 
     Both writes overwrite the batch's own folders, so a replayed batch id
@@ -76,9 +78,8 @@ def stamp_batch(batch: DataFrame, batch_id: int, out: str, delay_s: int = WATERM
     carry = read_carry(spark, out, batch_id)
     batch = batch.persist()
     try:
-        stamp(batch, carry, delay_s).select(*[f.name for f in STAMPED_SCHEMA.fields]).write.mode(
-            "overwrite"
-        ).parquet(f"{out}/stamped/batch_id={batch_id}")
+        stamped = stamp(batch, carry, delay_s, order).withColumn("stamp_id", F.lit(batch_id).cast("long"))
+        stamped.select(STAMPED_SCHEMA.names).write.mode("overwrite").parquet(f"{out}/stamped/batch_id={batch_id}")
         seen = batch.agg(F.max("ts").alias("m")).first()["m"]
     finally:
         batch.unpersist()
