@@ -75,18 +75,18 @@ def write_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.parquet(path).orderBy(*order)
 
 
-def cluster_report(spark: SparkSession, base: str) -> DataFrame:
+def cluster_report(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     report = clustered(spark, base).select("cluster", "line_id", "text")
-    return write_report(report, f"{run_folder(spark, 'cluster_report')}/report")
+    return write_report(report, f"{out or run_folder(spark, 'cluster_report')}/report")
 
 
-def geo_cluster_run(spark: SparkSession, base: str) -> DataFrame:
-    """The whole geo job; writes quarantine, centers, cost and report under one run folder.
+def geo_cluster_run(spark: SparkSession, base: str, out: str | None = None, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
+    """The whole geo job; writes quarantine, centers, cost and report to the folder ``out`` (default: a new run folder).
 
     Returns one row per cluster: center, number of points and the cluster's
     share of the cost.
     """
-    out = run_folder(spark, "geo_cluster_run")
+    out = out or run_folder(spark, "geo_cluster_run")
     lines = geo_lines(spark, base)
     parsed = geo.parse_geo_lines(lines).persist()
     try:
@@ -96,7 +96,7 @@ def geo_cluster_run(spark: SparkSession, base: str) -> DataFrame:
         points = parsed.where(F.col("reason").isNull()).select(
             *[f.name for f in geo.GEO_SCHEMA.fields]
         )
-        centers = clustering.fit_centers(points, K, MAX_ITER, SEED)
+        centers = clustering.fit_centers(points, k, max_iter, SEED)
         clustering.centers_frame(spark, centers).write.parquet(f"{out}/centers")
         clustering.wssse(points, centers).write.parquet(f"{out}/cost")
         assigned = clustering.assign(points, centers)
@@ -122,18 +122,20 @@ def geo_cluster_run(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def cluster_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def cluster_text_files(
+    spark: SparkSession, paths: str | list[str], out: str | None = None, k: int = K, max_iter: int = MAX_ITER
+) -> DataFrame:
     """The geo job on plain text files: ``cluster, lon, lat, text`` of every valid line, by cluster.
 
-    Quarantine, centers, cost and report are written to a new run folder.
+    Quarantine, centers, cost and report are written to the folder ``out`` (default: a new run folder).
     """
     configure(spark)
-    out = run_folder(spark, "geo_text_files")
+    out = out or run_folder(spark, "geo_text_files")
     parsed = geo.parse_geo_lines(scan_text_lines(spark, paths)).persist()
     try:
         parsed.where("reason is not null").select("value", "reason").write.parquet(f"{out}/quarantine")
         points = parsed.where("reason is null")
-        centers = clustering.fit_centers(points, K, MAX_ITER, SEED)
+        centers = clustering.fit_centers(points, k, max_iter, SEED)
         clustering.centers_frame(spark, centers).write.parquet(f"{out}/centers")
         clustering.wssse(points, centers).write.parquet(f"{out}/cost")
         report = clustering.assign(points, centers).select("cluster", "lon", "lat", "text")
@@ -200,9 +202,9 @@ def trending_by_group(messages: DataFrame, keys: list[str], k: int = 5, length_m
     return ranked.select(*keys, "window_start_ms", F.col("rank").cast("int"), "tag", "n")
 
 
-def geo_window_trending(spark: SparkSession, base: str) -> DataFrame:
+def geo_window_trending(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """What trends where: the ranking of each location cluster, with every line's cluster written beside it."""
-    out = run_folder(spark, "geo_window_trending")
+    out = out or run_folder(spark, "geo_window_trending")
     clustered(spark, base).select("line_id", "cluster", "ts_ms", "text").write.parquet(f"{out}/clusters")
     trending_by_group(spark.read.parquet(f"{out}/clusters"), ["cluster"]).write.parquet(f"{out}/trending")
     return spark.read.parquet(f"{out}/trending")

@@ -52,5 +52,5 @@ def find_places(points: DataFrame, out: str, cell: float = CELL, dense: float =
     return spark.read.parquet(f"{out}/places")
 
 
-def geo_places(spark: SparkSession, base: str) -> DataFrame:
-    return find_places(load_geo_posts(spark, base), run_folder(spark, "geo_places"))
+def geo_places(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    return find_places(load_geo_posts(spark, base), out or run_folder(spark, "geo_places"))

@@ -130,9 +130,9 @@ def roc_auc(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame([(svm.auroc(rows),)], schema)
 
 
-def sentiment_svm_run(spark: SparkSession, base: str) -> DataFrame:
+def sentiment_svm_run(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """The whole sentiment job; writes quarantine, weights, holdout scores and predictions."""
-    out = run_folder(spark, "sentiment_svm_run")
+    out = out or run_folder(spark, "sentiment_svm_run")
     lines = review_lines(spark, base)
     reviews.review_quarantine(lines).write.parquet(f"{out}/quarantine")
     rows = featurized(spark, base).persist()
@@ -161,15 +161,15 @@ def sentiment_svm_run(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def classify_text_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def classify_text_files(spark: SparkSession, paths: str | list[str], out: str | None = None) -> DataFrame:
     """The sentiment job on plain text files: ``text, label, score, prediction`` of every test line.
 
     Lines of text files have no number that a draw could go by, and equal lines are drawn
     apart.  So the draw is random and written down before anything uses it.  Quarantine,
-    weights, AUROC and results are written to the same new run folder.
+    weights, AUROC and results are written to the folder ``out`` (default: a new run folder).
     """
     configure(spark)
-    out = run_folder(spark, "sentiment_text_files")
+    out = out or run_folder(spark, "sentiment_text_files")
     parsed = reviews.parse_labelled_lines(scan_text_lines(spark, paths))
     drawn = F.rand(svm.SAMPLE_SEED) < svm.TRAIN_FRACTION
     parsed.select("value", "text", "label", "reason", drawn.alias("in_train")).write.parquet(f"{out}/lines")

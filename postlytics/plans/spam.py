@@ -24,9 +24,9 @@ def fill_spam_flags(posts: DataFrame, weights: list[float]) -> DataFrame:
     return scored.withColumn("spam", svm.predict(F.col("score")).cast("int"))
 
 
-def spam_flag_fill(spark: SparkSession, base: str) -> DataFrame:
-    """Predicted flags of all geo posts without one; the weights are written to a new run folder."""
+def spam_flag_fill(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Predicted flags of all geo posts without one; the weights are written to ``out`` (default: a new run folder)."""
     posts = load_geo_posts(spark, base)
     weights = learn_spam_weights(posts)
-    save_weights(spark, weights, f"{run_folder(spark, 'spam_flag_fill')}/weights")
+    save_weights(spark, weights, f"{out or run_folder(spark, 'spam_flag_fill')}/weights")
     return fill_spam_flags(posts, weights)

@@ -204,6 +204,14 @@ def finish_trending(prefix: str, k: int = 10, with_end: bool = True) -> Callable
     return finish
 
 
+def with_top_tags(stats: DataFrame, trending: DataFrame) -> DataFrame:
+    """The windowed report with each window's ranked tags as ``top_tags`` and their counts as ``top_counts``."""
+    ranked = trending.groupBy("window_start").agg(F.array_sort(F.collect_list(F.struct("rank", "tag", "n"))).alias("top"))
+    joined = stats.join(ranked, "window_start", "left")
+    tags = F.coalesce("top.tag", F.array().cast("array<string>")).alias("top_tags")
+    return joined.select(*stats.columns, tags, F.coalesce("top.n", F.array().cast("array<bigint>")).alias("top_counts"))
+
+
 def sentiment_stream(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("window").agg(
         F.count("prediction").alias("n_posts"),
