@@ -7,8 +7,9 @@ segment).  Shared q-grams are counted in overlapping bands of diagonals;
 regions that reach the bound are verified by an alignment within the band.
 
 Case, punctuation and white space don't matter.  Items shorter than two
-q-grams say too little and are left out, as are null items; null and empty
-texts hold no leak.  The benchmark is taken in blocks of bounded size, one
+q-grams must stand in a text as they are, at word boundaries.  Null items, and
+those without a letter or digit, are left out; null and empty texts hold no leak.
+Repeated rows get equal leaks.  The benchmark is taken in blocks of bounded size, one
 after the other, so it may be large; each block is compared with every text.
 """
 
@@ -72,8 +73,12 @@ def align(segment: bytes, region: bytes, budget: int) -> int:
 
 
 class Index(NamedTuple):
-    """Segments of one benchmark block, and where their q-grams stand."""
+    """Segments of one benchmark block, and where their q-grams stand.
 
+    ``short`` has the items without segments by their first words, with a space at both ends.
+    """
+
+    short: dict[bytes, list[tuple[bytes, int]]]
     items: list[int]
     segments: list[bytes]
     budgets: np.ndarray
@@ -85,9 +90,11 @@ class Index(NamedTuple):
 
 
 def build_index(items: list[tuple[int, str]]) -> Index:
-    cut = []
+    cut, short = [], {}
     for item, text in items:
         text = plain(text.encode())
+        if 0 < len(text) < 2 * Q:
+            short.setdefault(text.split()[0], []).append((b" " + text + b" ", item))
         for start in range(0, max(len(text) - SEGMENT // 2, 1), SEGMENT // 2):
             start = max(min(start, len(text) - SEGMENT), 0)
             if len(text) >= 2 * Q:
@@ -101,14 +108,21 @@ def build_index(items: list[tuple[int, str]]) -> Index:
     distinct, first = np.unique(every[order], return_index=True)
     owner = np.repeat(np.arange(len(cut)), [len(g) for g in grams])[order]
     place = np.concatenate([*map(np.arange, map(len, grams)), np.empty(0, np.int64)])[order]
-    return Index([i for i, _ in cut], [s for _, s in cut], budgets, sizes + 1 - Q * (budgets + 1), distinct, np.append(first, len(every)), owner, place)
+    return Index(short, [i for i, _ in cut], [s for _, s in cut], budgets, sizes + 1 - Q * (budgets + 1), distinct, np.append(first, len(every)), owner, place)
 
 
 def find_leaks(text: bytes, index: Index, present: np.ndarray) -> list[tuple[int, int]]:
     """Items that the text holds, each with the fewest edits of a segment.  ``present``: hash filter of the index's q-grams."""
     text = plain(text)
+    best: dict[int, int] = {}
+    if index.short:
+        padded = b" " + text + b" "
+        for word in index.short.keys() & {*text.split()}:
+            best.update((item, 0) for short, item in index.short[word] if short in padded)
     grams = qgrams(text)
     at = np.flatnonzero(present[_slots(grams)])
+    if not len(at):
+        return _by_id(best)
     found = np.minimum(np.searchsorted(index.grams, grams[at]), len(index.grams) - 1)
     same = index.grams[found] == grams[at]
     at, found = at[same], found[same]
@@ -121,7 +135,6 @@ def find_leaks(text: bytes, index: Index, present: np.ndarray) -> list[tuple[int
     keys = owner * (len(text) + 2 * SEGMENT) + band
     met, shared = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
     segment, band = np.divmod(met, len(text) + 2 * SEGMENT)
-    best: dict[int, int] = {}
     for s, b in zip(*(x[shared >= index.least[segment]].tolist() for x in (segment, band)), strict=True):
         budget = int(index.budgets[s])
         start = b * (budget + 1) - SEGMENT - budget
@@ -130,7 +143,11 @@ def find_leaks(text: bytes, index: Index, present: np.ndarray) -> list[tuple[int
         edits = align(index.segments[s], b"\0" * -start + text[max(start, 0) : max(end, 0)], budget + 1)
         if edits <= budget:
             best[index.items[s]] = min(edits, best.get(index.items[s], edits))
-    return sorted(best.items())
+    return _by_id(best)
+
+
+def _by_id(leaks: dict[int, int]) -> list[tuple[int, int]]:
+    return sorted(leaks.items(), key=lambda x: (x[0] is not None, x[0] or 0))
 
 
 def _blocks(benchmark: DataFrame) -> list[DataFrame]:
@@ -154,8 +171,6 @@ def _search(docs: DataFrame, index: Broadcast[Index], keep_text: bool) -> DataFr
         present[_slots(index.value.grams)] = True
 
         def leaks(texts: list[bytes]) -> list[tuple]:
-            if not len(index.value.grams):
-                return [([],) for _ in texts]
             return [([{"item_id": i, "edits": e} for i, e in find_leaks(x, index.value, present)],) for x in texts]
 
         return leaks

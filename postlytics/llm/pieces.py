@@ -11,7 +11,8 @@ it has met.  In every Arrow batch the new stretches are also encoded by the
 ``sentencepiece`` library, and a difference is an error, which a vocabulary of
 another type would cause.
 
-Null texts count as empty and get the begin and end ids only.
+Null texts count as empty and get the begin and end ids only.  Repeated rows get
+equal ids.  Columns named like the new ones are replaced; all others stay.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from postlytics.llm.common import map_texts, read_table
 SPACE = "▁"
 GONE = -1
 LONG = 64  # characters of a stretch, from which on a heap is faster
-REMEMBERED = 500_000  # stretches, some 250 bytes each
+REMEMBERED = 250_000  # stretches, some 250 bytes each
+TEXTS = 250  # split at a time
 
 
 class PieceCodec:
@@ -55,6 +57,8 @@ class PieceCodec:
         for c in sorted({"\n"}.union(*self.ids) - self.symbols.keys()):
             self.symbols[c] = len(self.spellings)
             self.spellings.append([self.bytes.get(b, lib.unk_id()) for b in c.encode()])
+        self.sizes = self.starts = np.empty(0, np.int64)  # of the spellings in ``flat``, see _spell
+        self.flat = np.empty(0, "<u4")
         self.cost = np.array([-lib.get_score(i) for i in range(size)])
         known = self.symbols | self.ids
         self.merged = {(known[x[:k]], known[x[k:]]): i for x, i in self.ids.items() for k in range(1, len(x)) if x[:k] in known and x[k:] in known}
@@ -118,11 +122,13 @@ class PieceCodec:
 
     def _spell(self, symbols: np.ndarray, owner: np.ndarray, texts: int) -> list[bytes]:
         """Packed ids of each text, from the symbols left of it."""
-        sizes = np.array([len(x) for x in self.spellings])
-        ids = np.array([i for x in self.spellings for i in x], "<u4")
-        counts = sizes[symbols]
+        if len(self.sizes) < len(self.spellings):  # new characters
+            self.sizes = np.array([len(x) for x in self.spellings])
+            self.flat = np.array([i for x in self.spellings for i in x], "<u4")
+            self.starts = np.cumsum(self.sizes) - self.sizes
+        counts = self.sizes[symbols]
         ends = np.cumsum(counts)
-        flat = ids[np.repeat((np.cumsum(sizes) - sizes)[symbols] - ends + counts, counts) + np.arange(counts.sum())].tobytes()
+        flat = self.flat[np.repeat(self.starts[symbols] - ends + counts, counts) + np.arange(counts.sum())].tobytes()
         bounds = (4 * np.cumsum(np.bincount(owner, counts, texts).astype(np.int64))).tolist()
         return [flat[a:b] for a, b in zip([0, *bounds], bounds, strict=False)]
 
@@ -152,8 +158,8 @@ class PieceCodec:
         """Ids of each text as little-endian unsigned 32-bit integers, with the begin and end ids."""
         begin, end = pack("<I", self.library.bos_id()), pack("<I", self.library.eos_id())
         out = []
-        for start in range(0, len(texts), 1000):
-            split = [self.stretches.findall((" " + x).replace(" ", SPACE)) if x else [] for x in texts[start : start + 1000]]
+        for start in range(0, len(texts), TEXTS):
+            split = [self.stretches.findall((" " + x).replace(" ", SPACE)) if x else [] for x in texts[start : start + TEXTS]]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             self.learn([x for x in set().union(*split) if x not in self.known])

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postlytics.llm import shards, simhash, substrings, topk
@@ -115,3 +116,30 @@ def test_shards_are_even_and_keep_copies_together(spark, frame, documents):
     copies = spark.createDataFrame([(i, "the same text") for i in range(1000)], "doc_id long, text string")
     counts = [r["count"] for r in shards.assign_shards(copies, 4).groupBy("shard").count().collect()]
     assert len(counts) == 4 and max(counts) - min(counts) <= 1
+
+
+def test_larger_groups_of_copies_stay_whole(spark):
+    """Four shards of about 3,000 bytes: groups of half a shard fit, one of two shards is cut."""
+    texts = ["half " * 2] * 80 + ["third " * 2] * 50 + ["more than a shard"] * 250 + [f"own text {i}" for i in range(150)]
+    rows = shards.assign_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    homes, sizes, slots = {}, [0] * 4, [[] for _ in range(4)]
+    for r in rows:
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+        slots[r.shard].append(r.slot)
+    assert len(rows) == len(texts) and {len(h) for t, h in homes.items() if t != "more than a shard"} == {1}
+    assert max(sizes) - min(sizes) < 100 and all(sorted(s) == list(range(len(s))) for s in slots)
+
+
+def test_small_groups_stay_whole_when_ranges_are_cut_again(spark, monkeypatch):
+    """The first splitters are poor, so all rows lie in one range at first."""
+    draw, calls = shards.draw_splitters, []
+
+    def poor(rows, ranges):
+        calls.append(ranges)
+        return [] if len(calls) == 1 else draw(rows, ranges)
+
+    monkeypatch.setattr(shards, "draw_splitters", poor)
+    docs = spark.createDataFrame([(i, f"text {i % 1500}") for i in range(6000)], "doc_id long, text string")
+    found = shards.assign_shards(docs, 8).groupBy("text_crc32").agg(F.count_distinct("shard").alias("n"))
+    assert len(calls) > 1 and found.where("n > 1").isEmpty()

@@ -4,6 +4,8 @@ All texts are made up for the tests.
 """
 
 import re
+import time
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -130,3 +132,22 @@ def test_toxicity_on_held_out_documents(spark, sf001, odd_docs):
     assert sum(r.predicted == r.toxic for r in rows) >= 0.9 * len(rows) > 0
     none = toxicity.learn_toxicity(odd_docs, labels.limit(0))
     assert {r.toxicity for r in toxicity.score_toxicity(odd_docs, none).collect()} == {0.0}
+
+
+def test_short_items_are_found_at_word_boundaries(spark):
+    bench = spark.createDataFrame([(1, "What is 2 + 2?"), (None, "ten apples"), (3, "?!"), (4, None)], "item_id long, text string")
+    texts = ["so: what is 2+2, then", "what is 2 22", "often apples", "Ten apples. What is 2 2", "", None]
+    marked = decontaminate.mark_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), bench)
+    found = {r.doc_id: [tuple(x) for x in r.leaks] for r in marked.collect()}
+    assert found == {0: [(1, 0)], 1: [], 2: [], 3: [(None, 0), (1, 0)], 4: [], 5: []}
+
+
+def test_long_stretches_are_encoded_fast():
+    """Lines of made-up Chinese characters without spaces."""
+    codec = pieces.PieceCodec(Path(pieces.default_model()).read_bytes())
+    lines = ["".join(chr(0x4E00 + (i * 37 + k * k * 11) % 5000) for k in range(100)) for i in range(500)]
+    codec.encode(lines[:1])
+    start = time.process_time()
+    found = codec.encode(lines)
+    assert time.process_time() - start < 2  # about 0.3 s; 9 s when the vocabulary's tables were built for every line
+    assert [codec.decode(ids) for ids in found] == lines
