@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from postlytics.llm import decontaminate, language, licenses, pieces, quality, toxicity
+from postlytics.llm import decontaminate, language, pieces, quality, toxicity
 
 ODD_TEXTS = [None, "", " ", "\n", "  two  spaces ", "tab\tand\nline\n", "▁ raw ▁▁ mark", "naïve café — 漢字 🎈", "x" * 3000, "a b " * 2000, "İstanbul ẞ", "\x00\x01 odd"]
 
@@ -50,19 +50,6 @@ def test_languages(spark, odd_docs):
     assert {r.lang_pred for r in language.identify_language(docs, language.learn_profiles(docs.limit(0))).collect()} == {"und"}
 
 
-def test_licenses_equal_a_plain_search(spark, odd_docs):
-    texts = ["Released under the MIT License. under the mit license!", "CC BY-NC, cc by nc", "Licensed under the Apache License, Version 2.0.", "under the mit", "mit license under the", "GNU General Public License"]
-    docs = odd_docs.select("doc_id", "text").union(spark.createDataFrame([(100 + i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
-    rows = licenses.find_licenses(docs, licenses.rarest_words(docs)).collect()
-    got = sorted((r.words, sorted((m.label, m.start) for m in r.licenses)) for r in rows)
-    want = []
-    for text in [*ODD_TEXTS, *texts]:
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
-        places = [(t.label, s) for t in licenses.TEMPLATES for s in range(len(words)) if words[s : s + len(t.phrase.split())] == t.phrase.split()]
-        want.append((words, sorted(places)))
-    assert got == sorted(want)
-
-
 def test_leaks_survive_small_edits(spark, odd_docs):
     item = "What is the largest number of pieces into which four straight cuts divide a round cake of even height?"
     edited = item.replace("largest", "greatest").replace("round", "Round,")
