@@ -160,18 +160,35 @@ def repeated_intervals(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     keyed = docs.select(_id(), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     spread_out = keyed.mapInArrow(spread, PACKED)
-    settled = spread_out.groupBy("bucket").applyInArrow(settle, PACKED)
-    return settled.groupBy("bucket").applyInArrow(merge, "id long, crc long, intervals array<struct<start:int,end:int>>")
+    # As many partitions as the texts need, whatever the session's setting.
+    settled = spread_out.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(settle, PACKED)
+    return settled.repartition(1 + buckets // 8, "bucket").groupBy("bucket").applyInArrow(merge, "id long, crc long, intervals array<struct<start:int,end:int>>")
 
 
 def _id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("id")
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, keep_text: bool = True) -> DataFrame:
-    """``docs`` with ``kept_text`` (the words left, joined by one space), ``n_words`` and ``n_removed``.
+def cut_words(text: bytes, intervals: list[dict]) -> bytes:
+    """``text`` without the words of the intervals; of the two gaps around a cut, that with more line breaks stays."""
+    raw = np.frombuffer(text, np.uint8)
+    space = np.concatenate([[True], (raw == 32) | ((raw >= 9) & (raw <= 13)), [True]])
+    edges = np.flatnonzero(np.diff(space))
+    starts, ends = np.append(edges[::2], len(text)), np.append(0, edges[1::2])  # ends[i] is that of the word before word i
+    parts, at = [], 0
+    for x in intervals:
+        before, after = text[ends[x["start"]] : starts[x["start"]]], text[ends[x["end"]] : starts[x["end"]]]
+        first = before.count(b"\n") >= after.count(b"\n")
+        parts.append(text[at : starts[x["start"]] if first else ends[x["start"]]])
+        at = starts[x["end"]] if first else ends[x["end"]]
+    return b"".join([*parts, text[at:]])
 
-    Columns of these names are replaced; the original ``text`` stays if ``keep_text``.
+
+def remove_repeats(docs: DataFrame, width: int = WIDTH, keep_text: bool = True, keep_spacing: bool = False) -> DataFrame:
+    """``docs`` with ``kept_text``, ``n_words`` and ``n_removed``.
+
+    ``kept_text`` is the words left, joined by one space, or with ``keep_spacing`` the text as it was around what is
+    removed.  Columns of these names are replaced; the original ``text`` stays if ``keep_text``.
     """
     docs = docs.drop("kept_text", "n_words", "n_removed")
     intervals = repeated_intervals(docs.select("doc_id", "text"), width).select(F.col("id").alias("_id"), F.col("crc").alias("_crc"), F.col("intervals").alias("_intervals"))
@@ -184,11 +201,13 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, keep_text: bool = True)
         for batch in batches:
             rows = []
             for text, intervals in zip(batch["_text"], batch["_intervals"].to_pylist(), strict=True):
-                words = text.as_py().split()
+                text = text.as_py()
+                words = text.split()
                 size = len(words)
                 for x in reversed(intervals or []):
                     del words[x["start"] : x["end"]]
-                rows.append((b" ".join(words).decode(), size, size - len(words)))
+                left = cut_words(text, intervals or []) if keep_spacing else b" ".join(words)
+                rows.append((left.decode(), size, size - len(words)))
             kept, sizes, removed = zip(*rows, strict=True) if rows else ((), (), ())
             batch = batch.drop_columns(["_text", "_intervals"])
             yield pa.record_batch(

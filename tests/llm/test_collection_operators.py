@@ -82,6 +82,23 @@ def test_repeated_passages(frame, documents):
     assert substrings.remove_repeats(frame.limit(0)).count() == 0
 
 
+def test_spacing_around_a_removed_passage_stays(spark):
+    passage = "\n".join(map(str, range(25)))
+    texts = [passage, f"\tOne,  two\n\n{passage} three\u00a0x\n", f"one {passage}\n\ntwo", f"{passage}  a", f"a\n{passage}\n", f" {passage} ", "  as it\r\n was "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.kept_text for r in substrings.remove_repeats(docs, keep_spacing=True).collect()}
+    assert kept == {0: passage, 1: "\tOne,  two\n\nthree\u00a0x\n", 2: "one\n\ntwo", 3: "a", 4: "a\n", 5: " ", 6: "  as it\r\n was "}
+
+
+def test_partitions_grow_with_the_texts(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BYTES_PER_BUCKET", 1000)
+    docs = spark.createDataFrame([(i, " ".join(map(str, range(i, i + 100)))) for i in range(60)], "doc_id long, text string")
+    size = sum(len(r.text) for r in docs.collect())
+    found = substrings.repeated_intervals(docs)
+    assert "hashpartitioning(bucket#" in (plan := found._jdf.queryExecution().toString()) and f", {1 + size // 1000})" in plan
+    assert found.count() == 59
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
