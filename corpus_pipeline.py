@@ -35,7 +35,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base: str) ->
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Take passages that stand earlier in the collection out of the texts; emptied documents go."""
-    kept = remove_repeats(docs.select(COLUMNS))
+    kept = remove_repeats(docs.select(COLUMNS), keep_spacing=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
     left = kept.where("n_removed = 0 or n_removed < n_words").withColumn("text", text)
     return left.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(COLUMNS)
