@@ -160,9 +160,9 @@ def repeated_intervals(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     keyed = docs.select(_id(), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     spread_out = keyed.mapInArrow(spread, PACKED)
-    # As many partitions as the texts need, whatever the session's setting.
-    settled = spread_out.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(settle, PACKED)
-    return settled.repartition(1 + buckets // 8, "bucket").groupBy("bucket").applyInArrow(merge, "id long, crc long, intervals array<struct<start:int,end:int>>")
+    # As many partitions as the texts need, whatever the session's setting, and one bucket of hashes in each.
+    settled = spread_out.repartitionById(buckets, F.col("bucket")).groupBy("bucket").applyInArrow(settle, PACKED)
+    return settled.repartitionById(1 + buckets // 8, F.col("bucket")).groupBy("bucket").applyInArrow(merge, "id long, crc long, intervals array<struct<start:int,end:int>>")
 
 
 def _id() -> Column:

@@ -95,7 +95,7 @@ def test_partitions_grow_with_the_texts(spark, monkeypatch):
     docs = spark.createDataFrame([(i, " ".join(map(str, range(i, i + 100)))) for i in range(60)], "doc_id long, text string")
     size = sum(len(r.text) for r in docs.collect())
     found = substrings.repeated_intervals(docs)
-    assert "hashpartitioning(bucket#" in (plan := found._jdf.queryExecution().toString()) and f", {1 + size // 1000})" in plan
+    assert "direct_shuffle_partition_id(bucket#" in (plan := found._jdf.queryExecution().toString()) and f", {1 + size // 1000})" in plan
     assert found.count() == 59
 
 
