@@ -12,6 +12,10 @@ earliest place of each hash is found, and the later ones go back to their
 documents, where they merge into maximal intervals.  A passage that half the
 documents share costs one hash for each batch, not one for each document.
 
+Windows count as equal if they agree in a 64-bit hash and in their bucket, which
+a second, independent hash chooses.  The number of buckets grows with the texts,
+so chance matches stay near one in ten trillion windows at any size.
+
 Null and empty texts have no words.  A row without an id comes after all
 others.  Rows that share an id count as one document: a window isn't earlier
 than one at the same place of another such row.
@@ -32,9 +36,9 @@ from postlytics.llm.common import read_table
 
 WIDTH = 20
 BYTES_PER_BUCKET = 16_000_000  # of text
-HELD_WINDOWS = 1_000_000  # of one task at a time, some 60 bytes each
+HELD_WINDOWS = 1_000_000  # of one task at a time, some 70 bytes each
 LAST = (1 << 63) - 1
-BYTE_BASE, WORD_BASE = 0x2545F4914F6CDD1D, 0x9E3779B97F4A7C15
+BYTE_BASE, WORD_BASE, BUCKET_BASE = 0x2545F4914F6CDD1D, 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 PLACES = np.dtype([("id", "<i8"), ("crc", "<u4"), ("start", "<i4")])
 PACKED = "bucket int, size long, places binary, hashes binary"
 
@@ -52,11 +56,15 @@ def _rolling(values: np.ndarray, base: int, starts: np.ndarray, ends: np.ndarray
     return (sums[ends] - sums[starts]) * _powers(inverse, len(values) + 1)[starts]
 
 
-def hash_windows(text: bytes, width: int = WIDTH) -> np.ndarray:
-    """Hash of the window that starts at each word."""
+def _mix(values: np.ndarray, factor: int) -> np.ndarray:
+    return (values ^ values >> np.uint64(32)) * np.uint64(factor)
+
+
+def hash_windows(text: bytes, width: int = WIDTH) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent hashes of the window that starts at each word: one to compare, one to choose a bucket."""
     words = text.split()
     if len(words) < width:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
     raw = np.frombuffer(b" ".join(words) + b" ", np.uint8)
     ends = np.flatnonzero(raw == 32)
     tokens = _rolling(raw.astype(np.uint64), BYTE_BASE, np.append(0, ends[:-1] + 1), ends)
@@ -64,7 +72,8 @@ def hash_windows(text: bytes, width: int = WIDTH) -> np.ndarray:
     tokens ^= tokens >> np.uint64(29)
     starts = np.arange(len(words) - width + 1)
     hashes = _rolling(tokens, WORD_BASE, starts, starts + width)
-    return (hashes ^ hashes >> np.uint64(32)) * np.uint64(0x94D049BB133111EB)
+    others = _rolling(_mix(tokens, 0xFF51AFD7ED558CCD), BUCKET_BASE, starts, starts + width)
+    return _mix(hashes, 0x94D049BB133111EB), _mix(others, 0xC4CEB9FE1A85EC53) >> np.uint64(20)
 
 
 def later_copies(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -118,27 +127,28 @@ def repeated_intervals(docs: DataFrame, width: int = WIDTH) -> DataFrame:
         mixed = (places["id"].view(np.uint64) ^ places["crc"].astype(np.uint64) << np.uint64(20)) * np.uint64(WORD_BASE)
         return (buckets + (mixed >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
 
-    def deal_out(places: list[np.ndarray], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def deal_out(places: list[np.ndarray], hashes: list[np.ndarray], chosen: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         place, value = np.concatenate(places), np.concatenate(hashes)
         later = later_copies(value, place)
-        yield from _deal(place[~later], value[~later], (value[~later] % np.uint64(buckets)).astype(np.int64))
+        yield from _deal(place[~later], value[~later], np.concatenate(chosen)[~later])
         yield from _deal(place[later], None, home(place[later]))
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, hashes, held = [np.empty(0, PLACES)], [np.empty(0, np.uint64)], 0
+        places, hashes, chosen, held = [np.empty(0, PLACES)], [np.empty(0, np.uint64)], [np.empty(0, np.int64)], 0
         for batch in batches:
             for doc_id, text in zip(batch["id"], batch["text"], strict=True):
                 text = text.as_py()
-                found = hash_windows(text, width)
+                found, others = hash_windows(text, width)
                 own = np.empty(len(found), PLACES)
                 own["id"], own["crc"], own["start"] = doc_id.as_py(), crc32(text), np.arange(len(found))
                 places.append(own)
                 hashes.append(found)
+                chosen.append((others % np.uint64(buckets)).astype(np.int64))
                 held += len(found)
                 if held >= HELD_WINDOWS:
-                    yield from deal_out(places, hashes)
-                    places, hashes, held = places[:1], hashes[:1], 0
-        yield from deal_out(places, hashes)
+                    yield from deal_out(places, hashes, chosen)
+                    places, hashes, chosen, held = places[:1], hashes[:1], chosen[:1], 0
+        yield from deal_out(places, hashes, chosen)
 
     def settle(table: pa.Table) -> pa.Table:
         places, hashes = _unpack(table)

@@ -99,6 +99,14 @@ def test_partitions_grow_with_the_texts(spark, monkeypatch):
     assert found.count() == 59
 
 
+def test_the_two_hashes_of_a_window_are_independent():
+    text = " ".join(str(i * i) for i in range(3000)).encode()
+    pair = substrings.hash_windows(text + b" " + text)
+    assert all((h[:2981] == h[3000:]).all() and len(np.unique(h)) == 3000 for h in pair)
+    agree = [((pair[0] >> np.uint64(i)) ^ (pair[1] >> np.uint64(j)) ^ np.uint64(1)) & np.uint64(1) for i in range(0, 64, 7) for j in range(0, 44, 7)]
+    assert all(0.45 < bits.mean() < 0.55 for bits in agree)
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     text = " ".join(map(str, range(30)))
     rows = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
