@@ -4,6 +4,7 @@ per-cluster breakdowns of spam flags, text statistics and hashtags."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,6 +146,27 @@ def cluster_text_files(
     return spark.read.parquet(f"{out}/report").orderBy("cluster")
 
 
+def geo_cluster_choice(
+    spark: SparkSession, base: str, out: str | None = None, counts: Iterable[int] = range(2, 11), max_iter: int = MAX_ITER
+) -> DataFrame:
+    """How many clusters fit the points: centers, cost and silhouette of one model for each number in ``counts``.
+
+    The centers of every model are written to ``centers`` in the folder ``out`` (default: a new run folder).
+    Without valid lines there are no models.
+    """
+    out = out or run_folder(spark, "geo_cluster_choice")
+    points = load_geo_posts(spark, base).select("lon", "lat").persist()
+    try:
+        models = {} if points.isEmpty() else clustering.fit_each(points, counts, max_iter, seed=SEED)
+        judged = clustering.judge(points, models) if models else {}
+    finally:
+        points.unpersist()
+    centers = [(k, i, *center) for k, model in models.items() for i, center in enumerate(model)]
+    spark.createDataFrame(centers, "k int, cluster int, lon double, lat double").coalesce(1).write.parquet(f"{out}/centers")
+    rows = [(k, [c[0] for c in model], [c[1] for c in model], *judged[k]) for k, model in models.items()]
+    return spark.createDataFrame(rows, "k int, lons array<double>, lats array<double>, wssse double, silhouette double")
+
+
 def cluster_spam_share(spark: SparkSession, base: str) -> DataFrame:
     c = clustered(spark, base)
     agg = c.groupBy("cluster").agg(
