@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from postlytics.plans.geo import cluster_text_files
 from postlytics.streaming import jobs
-from postlytics.streaming.centers import CENTERS, start_following_centers
+from postlytics.streaming.centers import CENTERS, follow_batches, start_following_centers
 
 
 def test_centers_follow_batches(spark, tmp_path):
@@ -46,3 +47,31 @@ def test_text_files_with_settings_and_named_folder(spark, tmp_path):
     centers = spark.read.parquet(str(tmp_path / "out/centers")).orderBy("cluster").collect()
     assert [(c.lon, c.lat) for c in centers] == [(0.0, 0.5), (50.0, 0.0), (90.0, 0.0)]
     assert spark.read.parquet(str(tmp_path / "out/quarantine")).count() == 2
+
+
+def test_many_batches_take_few_passes(spark):
+    """Points without gaps change clusters often; the jobs must still not grow with the number of batches."""
+    draw = random.Random(5)
+    batches = [[(draw.random() * 100 + b, draw.random()) for _ in range(20)] for b in range(80)]
+    lines = spark.createDataFrame([(b * 100 + i, f"{lon},{lat},1,1,x") for b, own in enumerate(batches) for i, (lon, lat) in enumerate(own)], jobs.GEO_LINES_SCHEMA)
+    centers = [(20.0, 0.5, 10.0), (70.0, 0.5, 10.0)]
+    last = [Row(batch=-1, cluster=i, lon=lon, lat=lat, weight=weight) for i, (lon, lat, weight) in enumerate(centers)]
+    spark.sparkContext.setJobGroup("centers of many batches", "")
+    try:
+        found = follow_batches(lines, F.floor(F.col("line_id") / 100), last)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("centers of many batches")) < 60
+
+    expected = []
+    for b, own in enumerate(batches):
+        groups = [[], []]
+        for x, y in own:
+            groups[min((0, 1), key=lambda i: (x - centers[i][0]) ** 2 + (y - centers[i][1]) ** 2)].append((x, y))
+        for i, g in enumerate(groups):
+            lon, lat, weight = centers[i]
+            new = 0.9 * weight + len(g)
+            centers[i] = ((0.9 * weight * lon + sum(x for x, _ in g)) / new, (0.9 * weight * lat + sum(y for _, y in g)) / new, new)
+            expected.append((b, i, *centers[i]))
+    assert [r[:2] for r in found] == [r[:2] for r in expected]
+    assert [r[2:] for r in found] == [pytest.approx(r[2:]) for r in expected]
