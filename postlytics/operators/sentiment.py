@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def hashed_counts(text: Column, num_features: int = NUM_FEATURES) -> Column:
     return bucket_counts(term_buckets(tokens(text), num_features), num_features)
 
 
+def hashed_vectors(rows: DataFrame, num_features: int = NUM_FEATURES) -> DataFrame:
+    """``rows`` with the token counts of ``text`` as a sparse vector ``features``: work and memory are per token, not per bucket."""
+    buckets = F.transform(term_buckets(tokens(F.col("text")), num_features), lambda b: b.cast("string"))
+    counter = CountVectorizerModel.from_vocabulary([str(b) for b in range(num_features)], inputCol="_buckets", outputCol="features")
+    return counter.transform(rows.withColumn("_buckets", buckets)).drop("_buckets")
+
+
 def sparse_counts(counts: Column) -> Column:
     """``array<struct<bucket, n>>`` of the non-zero buckets of a dense count array."""
     indexed = F.transform(counts, lambda n, i: F.struct(i.alias("bucket"), n.cast("bigint").alias("n")))
@@ -59,11 +67,10 @@ def holdout(rows: DataFrame, train: DataFrame, on: tuple[str, ...] = ("label", "
 def fit_weights(
     train: DataFrame, max_iter: int = MAX_ITER, reg_param: float = REG_PARAM
 ) -> list[float]:
-    """Fit a linear SVM on ``counts, label`` and return its weight vector."""
-    data = train.where(F.col("label").isin(0.0, 1.0)).select(
-        array_to_vector(F.transform("counts", lambda c: c.cast("double"))).alias("features"),
-        "label",
-    )
+    """Fit a linear SVM on ``features`` (or dense ``counts``) and ``label``, and return its weight vector."""
+    if "features" not in train.columns:
+        train = train.withColumn("features", array_to_vector(F.transform("counts", lambda c: c.cast("double"))))
+    data = train.where(F.col("label").isin(0.0, 1.0)).select("features", "label")
     svm = LinearSVC(
         maxIter=max_iter,
         regParam=reg_param,
@@ -96,7 +103,7 @@ def text_margin(text: Column, weights: list[float], num_features: int = NUM_FEAT
     bit-identical scores.
     """
     w = F.array(*[F.lit(float(x)) for x in weights])
-    buckets = F.array_sort(term_buckets(tokens(text), num_features))
+    buckets = F.sort_array(term_buckets(tokens(text), num_features))
     return F.aggregate(buckets, F.lit(0.0), lambda acc, b: acc + F.element_at(w, b + 1))
 
 

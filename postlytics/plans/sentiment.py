@@ -68,7 +68,8 @@ def holdout_difference(spark: SparkSession, base: str) -> DataFrame:
 
 def trained_weights(spark: SparkSession, base: str) -> list[float]:
     """SVM weights trained on the current labelled lines of ``base``."""
-    return svm.fit_weights(featurized(spark, base).where("in_train").select("counts", "label"))
+    train = load_labelled_text(spark, base).where(svm.in_sample(F.col("line_id")))
+    return svm.fit_weights(svm.hashed_vectors(train))
 
 
 def weights_frame(spark: SparkSession, weights: list[float]) -> DataFrame:

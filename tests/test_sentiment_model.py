@@ -78,3 +78,10 @@ def test_text_margin_equals_dense_margin(spark, sf001):
     )
     for r in df.collect():
         assert math.isclose(r.a, r.b, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_sparse_vectors_equal_dense_counts(spark):
+    rows = spark.createDataFrame([("a b  a ",), ("",), ("   ",), ("é #x\ty",)], "text string")
+    found = svm.hashed_vectors(rows.withColumn("counts", svm.hashed_counts(F.col("text")))).collect()
+    assert [list(r.features.toArray()) for r in found] == [r.counts for r in found]
+    assert [len(r.features.indices) for r in found] == [sum(c > 0 for c in r.counts) for r in found]
